@@ -14,7 +14,7 @@ from huegraph.sources.tables import read_adjacency
 
 # Views shared by the five-round oracles: distinct non-self edges e, declared
 # ids d, all vertices v and the labels of rounds 0 to 5.
-_FIVE_ROUNDS_CTES = """
+FIVE_ROUNDS_CTES = """
 e AS MATERIALIZED (
   SELECT DISTINCT vertex_id AS src, n AS dst
   FROM (SELECT vertex_id, unnest(neighbors) AS n FROM adjacency)
@@ -37,23 +37,23 @@ r5 AS MATERIALIZED (SELECT id, min(component) AS component FROM (
 """
 
 # Five-round label counts over every vertex, undeclared ones included.
-GRAPH_COMPONENT_SIZES_SQL = "WITH " + _FIVE_ROUNDS_CTES + """
+GRAPH_COMPONENT_SIZES_SQL = "WITH " + FIVE_ROUNDS_CTES + """
 SELECT component, count(*) AS n_vertices FROM r5 GROUP BY component
 """
 
 # Five-round label counts over declared vertices only.
-DECLARED_COMPONENT_SIZES_SQL = "WITH " + _FIVE_ROUNDS_CTES + """
+DECLARED_COMPONENT_SIZES_SQL = "WITH " + FIVE_ROUNDS_CTES + """
 SELECT component, count(*) AS n_vertices FROM r5 WHERE id IN (SELECT id FROM d) GROUP BY component
 """
 
 # Labels after one round.
-PROPAGATE_ONCE_SQL = "WITH " + _FIVE_ROUNDS_CTES + "SELECT id, component FROM r1"
+PROPAGATE_ONCE_SQL = "WITH " + FIVE_ROUNDS_CTES + "SELECT id, component FROM r1"
 
 # Labels after five rounds.
-PROPAGATE_LABELS_RESUMABLE_SQL = "WITH " + _FIVE_ROUNDS_CTES + "SELECT id, component FROM r5"
+PROPAGATE_LABELS_RESUMABLE_SQL = "WITH " + FIVE_ROUNDS_CTES + "SELECT id, component FROM r5"
 
 # Vertices whose label differs from the round before, per round.
-LABEL_CHANGES_PER_ROUND_SQL = "WITH " + _FIVE_ROUNDS_CTES + """
+LABEL_CHANGES_PER_ROUND_SQL = "WITH " + FIVE_ROUNDS_CTES + """
 SELECT CAST(1 AS INTEGER) AS round, count(*) FILTER (WHERE a.component IS DISTINCT FROM b.component) AS n_changed
   FROM r1 a JOIN r0 b USING (id)
 UNION ALL SELECT 2, count(*) FILTER (WHERE a.component IS DISTINCT FROM b.component) FROM r2 a JOIN r1 b USING (id)
@@ -63,7 +63,7 @@ UNION ALL SELECT 5, count(*) FILTER (WHERE a.component IS DISTINCT FROM b.compon
 """
 
 # Text lines of the five-round sizes in three layouts.
-WRITE_COMPONENT_SIZE_FILES_SQL = "WITH " + _FIVE_ROUNDS_CTES + """,
+WRITE_COMPONENT_SIZE_FILES_SQL = "WITH " + FIVE_ROUNDS_CTES + """,
 s AS (SELECT CAST(component AS VARCHAR) AS c, CAST(count(*) AS VARCHAR) AS n FROM r5 GROUP BY component)
 SELECT 'tsv' AS layout, c || chr(9) || n AS line FROM s
 UNION ALL SELECT 'space', c || ' ' || n FROM s
@@ -156,7 +156,7 @@ SELECT
 
 
 # Undirected pairs p, both directions e, vertices v and the converged labels cc.
-_CC_CTES = """
+CC_CTES = """
 x AS (SELECT vertex_id, unnest(neighbors) AS n FROM adjacency),
 p AS MATERIALIZED (SELECT DISTINCT least(vertex_id, n) AS a, greatest(vertex_id, n) AS b
                    FROM x WHERE n IS NOT NULL AND n <> vertex_id),
@@ -172,10 +172,10 @@ cc(id, component) USING KEY (id) AS (
 """
 
 # Smallest id of each vertex's connected component.
-CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + _CC_CTES + "SELECT id, component FROM cc"
+CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + CC_CTES + "SELECT id, component FROM cc"
 
 # Vertices and distinct undirected edges per component.
-COMPONENT_EDGE_COUNTS_SQL = "WITH RECURSIVE " + _CC_CTES + """
+COMPONENT_EDGE_COUNTS_SQL = "WITH RECURSIVE " + CC_CTES + """
 SELECT c.component, c.n_vertices, coalesce(k.n_edges, 0) AS n_edges
 FROM (SELECT component, count(*) AS n_vertices FROM cc GROUP BY component) c
 LEFT JOIN (SELECT cc.component, count(*) AS n_edges FROM p JOIN cc ON p.a = cc.id GROUP BY cc.component) k
@@ -183,14 +183,14 @@ LEFT JOIN (SELECT cc.component, count(*) AS n_edges FROM p JOIN cc ON p.a = cc.i
 """
 
 # Ten largest components.
-LARGEST_COMPONENTS_SQL = "WITH RECURSIVE " + _CC_CTES + """
+LARGEST_COMPONENTS_SQL = "WITH RECURSIVE " + CC_CTES + """
 SELECT CAST(row_number() OVER (ORDER BY n_vertices DESC, component) AS INTEGER) AS rank, component, n_vertices
 FROM (SELECT component, count(*) AS n_vertices FROM cc GROUP BY component)
 ORDER BY n_vertices DESC, component LIMIT 10
 """
 
 # Components per size.
-COMPONENT_SIZE_DISTRIBUTION_SQL = "WITH RECURSIVE " + _CC_CTES + """
+COMPONENT_SIZE_DISTRIBUTION_SQL = "WITH RECURSIVE " + CC_CTES + """
 SELECT n_vertices, count(*) AS n_components
 FROM (SELECT component, count(*) AS n_vertices FROM cc GROUP BY component) GROUP BY n_vertices
 """
@@ -205,14 +205,14 @@ hop(id, component, hops) USING KEY (id) AS (
   WHERE e.dst NOT IN (SELECT id FROM recurring.hop)
   GROUP BY e.dst)
 """
-HOP_DISTANCE_TO_COMPONENT_MIN_SQL = "WITH RECURSIVE " + _CC_CTES + _HOPS_CTE + "SELECT id, component, hops FROM hop"
+HOP_DISTANCE_TO_COMPONENT_MIN_SQL = "WITH RECURSIVE " + CC_CTES + _HOPS_CTE + "SELECT id, component, hops FROM hop"
 
 # Rounds until minimum-label spreading settles.
-ROUNDS_TO_CONVERGE_SQL = ("WITH RECURSIVE " + _CC_CTES + _HOPS_CTE
+ROUNDS_TO_CONVERGE_SQL = ("WITH RECURSIVE " + CC_CTES + _HOPS_CTE
                           + "SELECT CAST(coalesce(max(hops), 0) AS BIGINT) AS rounds FROM hop")
 
 # Five-round labels against converged labels.
-FIVE_ROUND_LABEL_ERRORS_SQL = "WITH RECURSIVE " + _CC_CTES + "," + _FIVE_ROUNDS_CTES.replace(
+FIVE_ROUND_LABEL_ERRORS_SQL = "WITH RECURSIVE " + CC_CTES + "," + FIVE_ROUNDS_CTES.replace(
     "e AS MATERIALIZED (", "de AS MATERIALIZED (").replace("FROM e JOIN", "FROM de e JOIN").replace(
     "v AS MATERIALIZED (", "dv AS MATERIALIZED (").replace("FROM v LEFT JOIN d ON v.id", "FROM dv v LEFT JOIN d ON v.id") + """
 SELECT count(*) AS n_vertices,
