@@ -23,9 +23,10 @@ def current_pixels(pixels: DataFrame) -> DataFrame:
     of ``struct(ingested_at, ...)`` picks the current row exactly. ``max`` is a
     partial aggregate, so copies collapse before the shuffle.
     """
-    latest = F.max(F.struct("ingested_at", "red", "green", "blue", "captured_at")).alias("cur")
+    values = [c for c in ("red", "green", "blue", "captured_at") if c in pixels.columns]
+    latest = F.max(F.struct("ingested_at", *values)).alias("cur")
     return pixels.groupBy(*POSITION).agg(latest).select(
-        *POSITION, "cur.red", "cur.green", "cur.blue", "cur.captured_at", "cur.ingested_at")
+        *POSITION, *[f"cur.{c}" for c in values], "cur.ingested_at")
 
 
 def late_rows_by_image(pixels: DataFrame, late_after_seconds: int = 7200) -> DataFrame:
