@@ -144,3 +144,20 @@ def validation_report(adj: DataFrame) -> DataFrame:
     return stacked.agg(*[
         F.coalesce(F.sum(F.when(F.col("name") == n, F.col("v"))), F.lit(0)).cast("bigint").alias(n)
         for n in names])
+
+
+def attach_adjacency_outer(labels: DataFrame, adj: DataFrame) -> DataFrame:
+    """``(id, component, neighbors)`` for every labelled vertex; an undeclared vertex gets an empty list.
+
+    Split lines are merged first, so each vertex has one list.
+    """
+    merged = merge_duplicate_lines(adj).withColumnRenamed("vertex_id", "id")
+    empty = F.array().cast("array<bigint>")
+    return (labels.join(merged, "id", "left")
+            .select("id", "component", F.coalesce("neighbors", empty).alias("neighbors")))
+
+
+def attach_adjacency_inner(labels: DataFrame, adj: DataFrame) -> DataFrame:
+    """``(id, component, neighbors)`` for declared labelled vertices only; undeclared ones are dropped."""
+    merged = merge_duplicate_lines(adj).withColumnRenamed("vertex_id", "id")
+    return labels.join(merged, "id", "inner").select("id", "component", "neighbors")

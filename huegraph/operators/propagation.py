@@ -70,13 +70,27 @@ def last_complete_round(spark, root: str) -> int | None:
 
 
 def propagate_labels(adj: DataFrame, rounds: int = 5, snapshot_dir: str | None = None,
-                     on_round: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
+                     on_round: Callable[[int, DataFrame], None] | None = None,
+                     undeclared: str = "keep") -> DataFrame:
     """Labels after exactly ``rounds`` rounds, over every vertex of ``V``.
 
     Every round's ``(id, component, changed)`` is stored under
     ``snapshot_dir/round=k``. If the folder already holds complete rounds, the
-    run resumes after the last of them. Returns the final snapshot's rows.
+    run resumes after the last of them. Returns the final snapshot's rows;
+    with ``undeclared="drop"`` only declared vertices are returned. Undeclared
+    vertices own no edges, so dropping them at the end gives the same labels
+    as never creating them.
     """
+    if undeclared not in ("keep", "drop"):
+        raise ValueError("undeclared must be 'keep' or 'drop'")
+    labels = _propagate(adj, rounds, snapshot_dir, on_round)
+    if undeclared == "drop":
+        labels = labels.join(declared_ids(adj), "id", "left_semi")
+    return labels
+
+
+def _propagate(adj: DataFrame, rounds: int, snapshot_dir: str | None,
+               on_round: Callable[[int, DataFrame], None] | None) -> DataFrame:
     spark = adj.sparkSession
     root = snapshot_dir or new_run_dir(spark, "labels")
     edges_path = f"{root}/edges"
@@ -107,3 +121,24 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     """Vertices per label: ``(component, n_vertices)``."""
     return (labels.where(F.col("component").isNotNull())
             .groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices")))
+
+
+def label_candidates(labels: DataFrame, messages: DataFrame) -> DataFrame:
+    """A vertex's own label plus the labels sent to it (duplicates kept)."""
+    return labels.select("id", "component").unionByName(messages.select("id", "component"))
+
+
+def send_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each labelled vertex's label, delivered to the targets of its edges: ``(id, component)``."""
+    senders = labels.where(F.col("component").isNotNull()).select(F.col("id").alias("src"), "component")
+    return edges.join(senders, "src").select(F.col("dst").alias("id"), "component")
+
+
+def min_label(candidates: DataFrame) -> DataFrame:
+    """Smallest candidate label per vertex."""
+    return candidates.groupBy("id").agg(F.min("component").alias("component"))
+
+
+def sort_components(sizes: DataFrame) -> DataFrame:
+    """Component sizes ascending by label (not by size)."""
+    return sizes.orderBy("component")
