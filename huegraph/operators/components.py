@@ -11,9 +11,10 @@ survive the loss of an executor. A hub with a huge neighbourhood is a hot
 key in the joins; adaptive execution splits such partitions at run time.
 
 Hop distances need breadth-first search from each component's smallest id.
-Components whose edge count is within ``max_group_edges`` are searched
-inside one grouped task each (their rows are bounded by that limit);
-larger components are searched level by level with Spark joins.
+Components whose edge count is within ``max_group_edges`` are hashed into
+buckets and searched inside grouped tasks, many components per task (a
+component's rows are bounded by that limit); larger components are
+searched level by level with Spark joins.
 """
 
 from __future__ import annotations
@@ -51,11 +52,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a leaf to its root: no root is a leaf, no leaf has two roots."""
-    leaves = edges.select(F.col("b").alias("a")).distinct()
-    if not edges.join(leaves, "a", "left_semi").isEmpty():
-        return False
-    return edges.groupBy("b").count().where(F.col("count") > 1).isEmpty()
+    """True when every edge joins a leaf to its root: no root is a leaf, no leaf has two roots.
+
+    One aggregation over the vertex roles answers both questions.
+    """
+    roles = (edges.select(F.col("a").alias("x"), F.lit(1).alias("root"), F.lit(0).alias("leaf"))
+             .unionByName(edges.select(F.col("b").alias("x"), F.lit(0).alias("root"), F.lit(1).alias("leaf"))))
+    per_vertex = roles.groupBy("x").agg(F.sum("root").alias("root"), F.sum("leaf").alias("leaf"))
+    bad = (F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("root") > 0))
+    return per_vertex.where(bad).isEmpty()
 
 
 def star_edges(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -68,7 +73,7 @@ def star_edges(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         if _is_star_forest(edges):
             return edges
-        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
+        edges = cut_lineage(_small_star(_large_star(edges)))
     if _is_star_forest(edges):
         return edges
     raise NotConverged(f"components did not settle within {max_rounds} rounds")
@@ -102,47 +107,67 @@ def component_edge_counts(labels: DataFrame, pairs: DataFrame) -> DataFrame:
 HOPS_SCHEMA = "id long, component long, hops long"
 
 
-def _bfs_component(rows: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first hop counts from the component's smallest id, over its undirected edges."""
+def _bfs_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    """Breadth-first hop counts from each component's smallest id, for all components in ``rows``.
+
+    Components are disjoint, so one search started from every root at once
+    gives each vertex its distance to its own root. Each level gathers the
+    neighbours of the whole frontier with vectorised CSR indexing.
+    """
     a = rows["a"].to_numpy(dtype=np.int64)
     b = rows["b"].to_numpy(dtype=np.int64)
-    root = int(rows["component"].iloc[0])
-    ids, inverse = np.unique(np.concatenate([a, b, np.array([root], dtype=np.int64)]), return_inverse=True)
+    comp = rows["component"].to_numpy(dtype=np.int64)
+    roots = np.unique(comp)
+    ids, inverse = np.unique(np.concatenate([a, b, roots]), return_inverse=True)
     n_edges = len(a)
-    src = np.concatenate([inverse[:n_edges], inverse[n_edges:2 * n_edges]])
-    dst = np.concatenate([inverse[n_edges:2 * n_edges], inverse[:n_edges]])
+    ia, ib = inverse[:n_edges], inverse[n_edges:2 * n_edges]
+    src = np.concatenate([ia, ib])
+    dst = np.concatenate([ib, ia])
     order = np.argsort(src, kind="stable")
-    src, dst = src[order], dst[order]
-    starts = np.searchsorted(src, np.arange(len(ids) + 1))
+    dst = dst[order]
+    indptr = np.searchsorted(src[order], np.arange(len(ids) + 1))
+    owner = np.empty(len(ids), dtype=np.int64)
+    owner[ia] = comp
+    owner[ib] = comp
     hops = np.full(len(ids), -1, dtype=np.int64)
-    frontier = np.array([inverse[-1]], dtype=np.int64)
+    frontier = inverse[2 * n_edges:]
     hops[frontier] = 0
+    owner[frontier] = roots
     level = 0
     while len(frontier):
         level += 1
-        reach = np.concatenate([dst[starts[v]:starts[v + 1]] for v in frontier]) if len(frontier) else frontier
-        reach = np.unique(reach)
+        starts, ends = indptr[frontier], indptr[frontier + 1]
+        lens = ends - starts
+        total = int(lens.sum())
+        if total == 0:
+            break
+        offsets = np.repeat(starts - np.concatenate([[0], np.cumsum(lens)[:-1]]), lens) + np.arange(total)
+        reach = np.unique(dst[offsets])
         reach = reach[hops[reach] < 0]
         hops[reach] = level
         frontier = reach
-    return pd.DataFrame({"id": ids, "component": np.full(len(ids), root, dtype=np.int64), "hops": hops})
+    return pd.DataFrame({"id": ids, "component": owner, "hops": hops})
 
 
 def hop_distances(labels: DataFrame, pairs: DataFrame, max_group_edges: int = 2_000_000) -> DataFrame:
     """``(id, component, hops)``: fewest undirected edges from the component's smallest id.
 
-    Components with at most ``max_group_edges`` edges are searched one per
-    grouped task; the rest by level-synchronous joins over their own edges.
+    Components with at most ``max_group_edges`` edges are hashed into buckets
+    of about a quarter of that many edges and searched one bucket per grouped
+    task; larger components are searched by level-synchronous joins over
+    their own edges. Isolated vertices are their own roots at distance 0.
     """
     spark = labels.sparkSession
     comp_edges = pairs.join(labels.select(F.col("id").alias("a"), "component"), "a")
-    edge_counts = comp_edges.groupBy("component").agg(F.count(F.lit(1)).alias("n_edges"))
-    edge_counts = cut_lineage(edge_counts)
-    small = edge_counts.where(F.col("n_edges") <= max_group_edges).select("component")
+    edge_counts = cut_lineage(comp_edges.groupBy("component").agg(F.count(F.lit(1)).alias("n_edges")))
+    small = edge_counts.where(F.col("n_edges") <= max_group_edges)
     large = edge_counts.where(F.col("n_edges") > max_group_edges).select("component")
+    small_total = small.agg(F.sum("n_edges")).first()[0] or 0
+    n_buckets = max(1, -(-int(small_total) // max(1, max_group_edges // 4)))
 
-    small_hops = (comp_edges.join(small, "component", "left_semi")
-                  .groupBy("component").applyInPandas(_bfs_component, HOPS_SCHEMA))
+    bucketed = (comp_edges.join(small.select("component"), "component", "left_semi")
+                .withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(n_buckets))))
+    small_hops = bucketed.groupBy("bucket").applyInPandas(_bfs_bucket, HOPS_SCHEMA)
     isolated = (labels.join(edge_counts, "component", "left_anti")
                 .select("id", "component", F.lit(0).cast("bigint").alias("hops")))
     result = small_hops.unionByName(isolated)

@@ -76,10 +76,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its plan.
+    """Store ``df`` as Parquet under the shared work root and continue from the stored rows.
 
     Used by iterative jobs so that each round starts from stored rows rather
-    than from an ever growing plan. The rows survive the loss of an executor.
+    than from an ever growing plan; the rows survive the loss of an executor.
+    A reliable ``checkpoint()`` would compute the plan twice (once for the
+    action, once to write the checkpoint); one Parquet write computes it once
+    and also resets the optimizer's size estimates.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "cut")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
