@@ -284,3 +284,29 @@ def sampled_color_histogram(spark: SparkSession, tables_dir: str, fraction: floa
     hist = H.color_histogram(sample)
     return hist.select("channel", "intensity", F.col("n_pixels").alias("n_sampled"),
                        (F.col("n_pixels") / F.lit(fraction)).alias("n_pixels_estimate"))
+
+
+# Each channel's bins in one array, ascending by intensity with the null bin first.
+NEST_HISTOGRAM_SQL = """
+WITH h AS (""" + COLOR_HISTOGRAM_SQL + """)
+SELECT channel,
+       list(struct_pack(intensity := intensity, n_pixels := n_pixels) ORDER BY intensity ASC NULLS FIRST) AS bins
+FROM h GROUP BY channel
+"""
+
+# Otsu's threshold: the smallest t maximising w0 * w1 * (m0 - m1)^2 over splits with both classes non-empty.
+OTSU_THRESHOLD_PER_IMAGE_SQL = """
+WITH s AS (""" + UNPIVOT_CHANNELS_SQL + """),
+h AS (SELECT image_id, channel, intensity AS v, count(*) AS n FROM s
+      WHERE intensity BETWEEN 0 AND 255 GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER w AS n0, sum(n * v) OVER w AS s0,
+             sum(n) OVER p AS nt, sum(n * v) OVER p AS st
+      FROM h WINDOW p AS (PARTITION BY image_id, channel), w AS (p ORDER BY v)),
+sc AS (SELECT image_id, channel, v,
+              CASE WHEN nt > n0 THEN (n0 / nt) * ((nt - n0) / nt)
+                   * power(s0 / n0 - (st - s0) / (nt - n0), 2) END AS score FROM c)
+SELECT image_id, channel,
+       CAST((SELECT min(x.v) FROM sc x WHERE x.image_id = sc.image_id AND x.channel = sc.channel
+             AND x.score = max(sc.score)) AS INTEGER) AS threshold
+FROM sc GROUP BY image_id, channel
+"""

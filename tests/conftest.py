@@ -36,12 +36,12 @@ def scratch():
 def _norm(value):
     if isinstance(value, float):
         return "nan" if math.isnan(value) else round(value, 6)
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     if getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     return value

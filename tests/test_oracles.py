@@ -31,6 +31,8 @@ CASES = [
     (histograms.histogram_equalization_map, histograms.HISTOGRAM_EQUALIZATION_MAP_SQL),
     (histograms.image_channel_stats, histograms.IMAGE_CHANNEL_STATS_SQL),
     (histograms.joint_color_histogram, histograms.JOINT_COLOR_HISTOGRAM_SQL),
+    (histograms.nest_histogram, histograms.NEST_HISTOGRAM_SQL),
+    (histograms.otsu_threshold_per_image, histograms.OTSU_THRESHOLD_PER_IMAGE_SQL),
     (graphs.graph_component_sizes, graphs.GRAPH_COMPONENT_SIZES_SQL),
     (graphs.declared_component_sizes, graphs.DECLARED_COMPONENT_SIZES_SQL),
     (graphs.propagate_once, graphs.PROPAGATE_ONCE_SQL),
@@ -80,9 +82,6 @@ CASES = [
     (stream_jobs.streaming_component_sizes_adds_only, stream_jobs.STREAMING_COMPONENT_SIZES_ADDS_ONLY_SQL),
 ]
 
-SLOW = {upserts.upsert_image_histograms}
-
-
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_dir, job, sql, folder):
