@@ -81,7 +81,13 @@ def hourly_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _edge_events(stream: DataFrame, dedup_delay: str) -> DataFrame:
-    """Stream events de-duplicated by ``event_id`` (copies are identical, so they share ``arrived_at``)."""
+    """Stream events de-duplicated by ``event_id`` (copies are identical, so they share ``arrived_at``).
+
+    The de-duplication state is bounded by a watermark on ``arrived_at``: an
+    event delivered more than ``dedup_delay`` behind the latest arrival seen
+    is treated as late and dropped, which cannot happen while the log is read
+    in arrival order.
+    """
     return (stream.withWatermark("arrived_at", dedup_delay)
             .dropDuplicatesWithinWatermark(["event_id"])
             .withColumn("op", F.lower(F.trim(F.col("op")))))
