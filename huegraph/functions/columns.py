@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 # Channel numbers of the colour columns: 1 red, 2 green, 3 blue.
 CHANNELS = (("red", 1), ("green", 2), ("blue", 3))
 
-# Integer token syntax of raw pixel text: optional sign, ASCII digits only.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-# Integer token syntax of raw adjacency text: optional minus, ASCII digits only.
-MINUS_DIGITS = r"^-?[0-9]+$"
+# Signs an integer token may start with: pixel text accepts + and -, adjacency text only -.
+PIXEL_SIGNS = "+-"
+ADJACENCY_SIGNS = "-"
+LONG_MIN, LONG_MAX = -9223372036854775808, 9223372036854775807
 
 SHORT_MIN, SHORT_MAX = -32768, 32767
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -33,8 +33,8 @@ def channel_samples(cols=CHANNELS) -> Column:
 
 
 def drop_trailing_cr(col: Column) -> Column:
-    """Remove one carriage return at the very end of a text line."""
-    return F.regexp_replace(col, r"\r\z", "")
+    """Remove one carriage return at the very end of a text line (no regular expression)."""
+    return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def strip_spaces(col: Column) -> Column:
@@ -42,10 +42,26 @@ def strip_spaces(col: Column) -> Column:
     return F.trim(col)
 
 
-def parse_int_in_range(token: Column, pattern: str, low: int, high: int) -> Column:
-    """The integer value of ``token`` if it matches ``pattern`` and lies in [low, high], else null."""
+def is_integer_token(token: Column, signs: str = "+-") -> Column:
+    """True if ``token`` is one optional sign from ``signs`` followed by one or more ASCII digits.
+
+    Checked with ``translate`` and ``length`` rather than a regular
+    expression: the same test, several times cheaper per row.
+    """
+    signed = F.lit(False)
+    for sign in signs:
+        signed = signed | token.startswith(sign)
+    body = F.when(signed, token.substr(F.lit(2), F.length(token))).otherwise(token)
+    return (F.length(body) > 0) & (F.length(F.translate(body, "0123456789", "")) == 0)
+
+
+def parse_int_in_range(token: Column, low: int, high: int, signs: str = "+-") -> Column:
+    """The integer value of ``token`` if it is an integer token within [low, high], else null.
+
+    Tokens too long for a 64-bit value are out of range (the cast gives null).
+    """
     value = token.try_cast("bigint")
-    return F.when(token.rlike(pattern) & (value >= F.lit(low)) & (value <= F.lit(high)), value)
+    return F.when(is_integer_token(token, signs) & (value >= F.lit(low)) & (value <= F.lit(high)), value)
 
 
 def utc_date(ts: Column) -> Column:

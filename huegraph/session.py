@@ -18,17 +18,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "huegraph", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE coalesces small shuffles and splits skewed join partitions at run time;
     times are kept in UTC so that dates derived from timestamps are UTC dates.
+    ``driver_memory`` matters in local mode, where the driver JVM runs every task.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
