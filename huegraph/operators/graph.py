@@ -40,10 +40,23 @@ def declared_ids(adj: DataFrame) -> DataFrame:
     return adj.select(F.col("vertex_id").alias("id")).distinct()
 
 
+def vertex_roles(adj: DataFrame) -> DataFrame:
+    """``(id, declared)`` per vertex of ``V``: 1 if it owns a line, else 0.
+
+    One generator per line emits the owner and its listed neighbours, so the
+    adjacency table is scanned once and the per-vertex maximum is a partial
+    aggregate.
+    """
+    owner = F.array(F.struct(F.col("vertex_id").alias("id"), F.lit(1).alias("declared")))
+    listed = F.transform(F.coalesce(F.col("neighbors"), F.array().cast("array<bigint>")),
+                         lambda n: F.struct(n.alias("id"), F.lit(0).alias("declared")))
+    rows = adj.select(F.inline(F.concat(owner, listed))).where(F.col("id").isNotNull())
+    return rows.groupBy("id").agg(F.max("declared").alias("declared"))
+
+
 def all_vertices(adj: DataFrame) -> DataFrame:
     """``V``: every declared id and every non-null listed neighbour, once each."""
-    listed = adjacency_to_edges(adj).select(F.col("dst").alias("id"))
-    return adj.select(F.col("vertex_id").alias("id")).unionByName(listed).distinct()
+    return vertex_roles(adj).select("id")
 
 
 def merge_duplicate_lines(adj: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huegraph.operators.graph import all_vertices, declared_ids, directed_edges
+from huegraph.operators.graph import declared_ids, directed_edges, vertex_roles
 from huegraph.session import new_run_dir
 from huegraph.sources import storage
 
@@ -33,9 +33,9 @@ from huegraph.sources import storage
 
 def seed_labels(adj: DataFrame) -> DataFrame:
     """Round 0 over ``V``: declared vertices hold their own id, undeclared ones null."""
-    declared = declared_ids(adj).select("id", F.col("id").alias("component"))
-    return (all_vertices(adj).join(declared, "id", "left")
-            .select("id", "component", F.col("component").isNotNull().alias("changed")))
+    roles = vertex_roles(adj)
+    is_declared = F.col("declared") == 1
+    return roles.select("id", F.when(is_declared, F.col("id")).alias("component"), is_declared.alias("changed"))
 
 
 def propagate_once(labels: DataFrame, edges: DataFrame, senders: DataFrame | None = None) -> DataFrame:
