@@ -2,14 +2,16 @@
 
 A report (``report_id``) may be sent several times; each ``sent_at`` is a
 version and the latest is current. Rows repeated within one version are
-copies. Everything here is keyed by ``report_id`` first: one report's rows
-are bounded by its bins times its versions, so per-report windows are small
-and the merged totals come from partial aggregation.
+copies. The current version of every report is found with a partially
+aggregated ``max(sent_at)`` joined back on ``(report_id, sent_at)``, never a
+window over a report's rows, so a report that holds a large share of all
+rows is not sorted inside one task. Merged totals come from partial
+aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huegraph.functions.columns import utc_date
@@ -23,11 +25,14 @@ def distinct_versions_rows(site: DataFrame) -> DataFrame:
     return site.dropDuplicates(list(ROW_KEY))
 
 
+def latest_versions(site: DataFrame) -> DataFrame:
+    """``(report_id, sent_at)`` of each report's current version."""
+    return site.groupBy("report_id").agg(F.max("sent_at").alias("sent_at"))
+
+
 def current_rows(site: DataFrame) -> DataFrame:
     """Rows of each report's latest version, copies removed."""
-    latest = F.max("sent_at").over(Window.partitionBy("report_id"))
-    return (site.withColumn("_latest", latest).where(F.col("sent_at") == F.col("_latest"))
-            .drop("_latest").dropDuplicates(list(ROW_KEY)))
+    return site.join(latest_versions(site), ["report_id", "sent_at"], "left_semi").dropDuplicates(list(ROW_KEY))
 
 
 def merge_site_histograms(site: DataFrame) -> DataFrame:
@@ -53,7 +58,8 @@ def report_versions(site: DataFrame) -> DataFrame:
     whole versions.
     """
     rows = distinct_versions_rows(site).select("report_id", "sent_at", "channel", "intensity", "n_pixels")
-    rows = rows.withColumn("_current", F.max("sent_at").over(Window.partitionBy("report_id")))
+    latest = latest_versions(site).withColumnRenamed("sent_at", "_current")
+    rows = rows.join(latest, "report_id")
     current = rows.where(F.col("sent_at") == F.col("_current"))
     current_summary = current.groupBy("report_id").agg(
         F.first("sent_at").alias("current_sent_at"),
