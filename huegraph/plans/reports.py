@@ -218,10 +218,9 @@ class EdgeLogApplier:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pointer = f"{self.root}/_CURRENT"
 
     def _current(self) -> tuple[str, str] | None:
-        text = storage.read_text_file(self.spark, self.pointer)
+        text = storage.read_pointer(self.spark, self.root)
         if not text:
             return None
         folder, _, mark = text.partition("\n")
@@ -234,7 +233,7 @@ class EdgeLogApplier:
         storage.publish_parquet(vertices, f"{folder}/vertices")
         verts = self.spark.read.parquet(f"{folder}/vertices")
         storage.publish_parquet(E.adjacency_from_pairs(reg.where(F.col("present")), verts), f"{folder}/adjacency")
-        storage.write_text_file(self.spark, self.pointer, f"{folder}\n{mark}")
+        storage.publish_pointer(self.spark, self.root, f"{folder}\n{mark}")
 
     def last_applied(self) -> str | None:
         current = self._current()

@@ -55,21 +55,50 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically replace a small text file: write a sibling, then rename over."""
+    """Create a small text file atomically: write a temporary sibling, then rename it to ``path``.
+
+    Fails if ``path`` exists; nothing is ever overwritten or deleted.
+    """
     fs, hpath = _fs_and_path(spark, path)
     tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
     _, htmp = _fs_and_path(spark, tmp)
-    stream = fs.create(htmp, True)
+    stream = fs.create(htmp, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(htmp, hpath):
+    if fs.exists(hpath) or not fs.rename(htmp, hpath):
         raise RuntimeError(f"could not publish {path}")
 
 
+POINTER_PREFIX = "_CURRENT."
+
+
+def publish_pointer(spark: SparkSession, root: str, text: str) -> None:
+    """Record ``text`` as the newest pointer under ``root``.
+
+    Pointers are numbered files ``_CURRENT.<n>``, each created once and never
+    changed; the highest number is current. Moving a pointer is therefore a
+    single atomic file creation, and older pointers stay as a history.
+    """
+    latest = _latest_pointer_number(spark, root)
+    write_text_file(spark, f"{root.rstrip('/')}/{POINTER_PREFIX}{(latest or 0) + 1:012d}", text)
+
+
+def _latest_pointer_number(spark: SparkSession, root: str) -> int | None:
+    numbers = [int(name[len(POINTER_PREFIX):]) for name in list_names(spark, root)
+               if name.startswith(POINTER_PREFIX) and name[len(POINTER_PREFIX):].isdigit()]
+    return max(numbers) if numbers else None
+
+
+def read_pointer(spark: SparkSession, root: str) -> str | None:
+    """Text of the newest pointer under ``root``, or None if there is none."""
+    latest = _latest_pointer_number(spark, root)
+    if latest is None:
+        return None
+    return read_text_file(spark, f"{root.rstrip('/')}/{POINTER_PREFIX}{latest:012d}")
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
@@ -114,8 +143,8 @@ def publish_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 class VersionedTable:
     """A table stored as numbered versions with an atomically moved pointer.
 
-    ``root/v=<n>`` holds version ``n``; ``root/_CURRENT`` names the current
-    one. Replacing the table writes a new version and then moves the pointer,
+    ``root/v=<n>`` holds version ``n``; the newest ``root/_CURRENT.<k>`` file
+    names the current one. Replacing the table writes a new version and then moves the pointer,
     so readers see either the old or the new table, never a mix.
     Metadata (for example the last applied batch) travels with each version
     in the pointer file.
@@ -126,7 +155,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _pointer(self) -> tuple[int, str] | None:
-        text = read_text_file(self.spark, f"{self.root}/_CURRENT")
+        text = read_pointer(self.spark, self.root)
         if not text:
             return None
         version, _, meta = text.partition("\n")
@@ -159,4 +188,4 @@ class VersionedTable:
         path = self.path_of(version)
         if not exists(self.spark, path):
             publish_parquet(df, path)
-        write_text_file(self.spark, f"{self.root}/_CURRENT", f"{version}\n{meta}")
+        publish_pointer(self.spark, self.root, f"{version}\n{meta}")

@@ -231,3 +231,39 @@ def test_histogram_plan_scans_once_without_python(spark, data_dir):
     plan = hist._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _python_hops(pairs):
+    import collections
+    adj = collections.defaultdict(set)
+    for a, b in pairs:
+        adj[a].add(b)
+        adj[b].add(a)
+    out = {}
+    for start in sorted(adj):
+        if start in out:
+            continue
+        dist = {start: 0}
+        queue = collections.deque([start])
+        while queue:
+            u = queue.popleft()
+            for w in adj[u]:
+                if w not in dist:
+                    dist[w] = dist[u] + 1
+                    queue.append(w)
+        for v, d in dist.items():
+            out[v] = (start, d)
+    return out
+
+
+def test_hop_distances_grouped_and_distributed_agree(spark):
+    # A path, a small star and a cycle; a limit of 3 edges sends the larger ones to the distributed search.
+    pairs = [(i, i + 1) for i in range(10)] + [(20, 21), (20, 22)] + [(30, 31), (31, 32), (32, 33), (30, 33)]
+    pairs_df = spark.createDataFrame(pairs, "a long, b long")
+    vertices = spark.createDataFrame([(v,) for p in pairs for v in p] + [(99,)], "id long").distinct()
+    labels = C.connected_components(vertices, pairs_df)
+    want = _python_hops(pairs)
+    want[99] = (99, 0)
+    for limit in (3, 1_000_000):
+        got = {r.id: (r.component, r.hops) for r in C.hop_distances(labels, pairs_df, max_group_edges=limit).collect()}
+        assert got == want

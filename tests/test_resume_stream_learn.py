@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from huegraph.operators import learning as L
 from huegraph.operators import pixels as PX
 from huegraph.operators import propagation as P
-from huegraph.plans import graphs, histograms, reports, upserts
+from huegraph.plans import histograms, learning_jobs, reports, upserts
 from huegraph.sources import storage
 from huegraph.sources.tables import read_adjacency, read_edge_log, read_images, read_pixels
 from huegraph.streaming import jobs as stream_jobs
@@ -175,9 +175,7 @@ def test_palette_maps_to_nearest_centre(spark, data_dir):
 
 def test_clusters_cover_images(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
-    clusters = graphs  # keep the import of plans used
-    from huegraph.plans import learning_jobs
     out = learning_jobs.image_clusters_by_histogram(spark, tables, k=3)
     n_images = read_pixels(spark, tables).select("image_id").distinct().count()
-    assert out.count() == n_images and clusters is graphs
+    assert out.count() == n_images
     assert {r.cluster for r in out.collect()} <= {0, 1, 2}
