@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huegraph.session import cut_lineage
+from huegraph.session import cut_lineage, new_run_dir
+from huegraph.sources import storage
 
 
 class NotConverged(RuntimeError):
@@ -107,46 +108,55 @@ def component_edge_counts(labels: DataFrame, pairs: DataFrame) -> DataFrame:
 HOPS_SCHEMA = "id long, component long, hops long"
 
 
-def _bfs_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first hop counts from each component's smallest id, for all components in ``rows``.
+def _bfs_bucket_function():
+    """The per-bucket search, built inside a factory so that Spark ships it by value.
 
-    Components are disjoint, so one search started from every root at once
-    gives each vertex its distance to its own root. Each level gathers the
-    neighbours of the whole frontier with vectorised CSR indexing.
+    A nested function is serialised with its code, so executors can run it
+    without the ``huegraph`` package being installed on them.
     """
-    a = rows["a"].to_numpy(dtype=np.int64)
-    b = rows["b"].to_numpy(dtype=np.int64)
-    comp = rows["component"].to_numpy(dtype=np.int64)
-    roots = np.unique(comp)
-    ids, inverse = np.unique(np.concatenate([a, b, roots]), return_inverse=True)
-    n_edges = len(a)
-    ia, ib = inverse[:n_edges], inverse[n_edges:2 * n_edges]
-    src = np.concatenate([ia, ib])
-    dst = np.concatenate([ib, ia])
-    order = np.argsort(src, kind="stable")
-    dst = dst[order]
-    indptr = np.searchsorted(src[order], np.arange(len(ids) + 1))
-    owner = np.empty(len(ids), dtype=np.int64)
-    owner[ia] = comp
-    owner[ib] = comp
-    hops = np.full(len(ids), -1, dtype=np.int64)
-    frontier = inverse[2 * n_edges:]
-    hops[frontier] = 0
-    owner[frontier] = roots
-    level = 0
-    while len(frontier):
-        level += 1
-        starts, ends = indptr[frontier], indptr[frontier + 1]
-        lens = ends - starts
-        total = int(lens.sum())
-        if total == 0:
-            break
-        offsets = np.repeat(starts - np.concatenate([[0], np.cumsum(lens)[:-1]]), lens) + np.arange(total)
-        reach = np.unique(dst[offsets])
-        reach = reach[hops[reach] < 0]
-        hops[reach] = level
-        frontier = reach
-    return pd.DataFrame({"id": ids, "component": owner, "hops": hops})
+
+    def bfs_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+        """Breadth-first hop counts from each component's smallest id, for all components in ``rows``.
+
+        Components are disjoint, so one search started from every root at once
+        gives each vertex its distance to its own root. Each level gathers the
+        neighbours of the whole frontier with vectorised CSR indexing.
+        """
+        a = rows["a"].to_numpy(dtype=np.int64)
+        b = rows["b"].to_numpy(dtype=np.int64)
+        comp = rows["component"].to_numpy(dtype=np.int64)
+        roots = np.unique(comp)
+        ids, inverse = np.unique(np.concatenate([a, b, roots]), return_inverse=True)
+        n_edges = len(a)
+        ia, ib = inverse[:n_edges], inverse[n_edges:2 * n_edges]
+        src = np.concatenate([ia, ib])
+        dst = np.concatenate([ib, ia])
+        order = np.argsort(src, kind="stable")
+        dst = dst[order]
+        indptr = np.searchsorted(src[order], np.arange(len(ids) + 1))
+        owner = np.empty(len(ids), dtype=np.int64)
+        owner[ia] = comp
+        owner[ib] = comp
+        hops = np.full(len(ids), -1, dtype=np.int64)
+        frontier = inverse[2 * n_edges:]
+        hops[frontier] = 0
+        owner[frontier] = roots
+        level = 0
+        while len(frontier):
+            level += 1
+            starts, ends = indptr[frontier], indptr[frontier + 1]
+            lens = ends - starts
+            total = int(lens.sum())
+            if total == 0:
+                break
+            offsets = np.repeat(starts - np.concatenate([[0], np.cumsum(lens)[:-1]]), lens) + np.arange(total)
+            reach = np.unique(dst[offsets])
+            reach = reach[hops[reach] < 0]
+            hops[reach] = level
+            frontier = reach
+        return pd.DataFrame({"id": ids, "component": owner, "hops": hops})
+
+    return bfs_bucket
 
 
 def hop_distances(labels: DataFrame, pairs: DataFrame, max_group_edges: int = 2_000_000) -> DataFrame:
@@ -167,7 +177,7 @@ def hop_distances(labels: DataFrame, pairs: DataFrame, max_group_edges: int = 2_
 
     bucketed = (comp_edges.join(small.select("component"), "component", "left_semi")
                 .withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(n_buckets))))
-    small_hops = bucketed.groupBy("bucket").applyInPandas(_bfs_bucket, HOPS_SCHEMA)
+    small_hops = bucketed.groupBy("bucket").applyInPandas(_bfs_bucket_function(), HOPS_SCHEMA)
     isolated = (labels.join(edge_counts, "component", "left_anti")
                 .select("id", "component", F.lit(0).cast("bigint").alias("hops")))
     result = small_hops.unionByName(isolated)
@@ -177,20 +187,30 @@ def hop_distances(labels: DataFrame, pairs: DataFrame, max_group_edges: int = 2_
 
 
 def _bfs_large(spark, labels: DataFrame, comp_edges: DataFrame) -> DataFrame:
+    """Level-synchronous search over the edges of large components, one stored level per round.
+
+    In an undirected graph the neighbours of level k lie in levels k-1, k and
+    k+1, so a new level only has to exclude the two before it; each round
+    therefore touches one frontier, never the whole reached set. Levels are
+    stored as ``level=<k>`` folders and read back together at the end.
+    """
+    root = new_run_dir(spark, "bfs_levels")
     both = cut_lineage(
         comp_edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         .unionByName(comp_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    roots = comp_edges.select("component").distinct()
-    reached = cut_lineage(roots.select(F.col("component").alias("id"), "component",
-                                       F.lit(0).cast("bigint").alias("hops")))
-    frontier = reached
+    roots = comp_edges.select(F.col("component").alias("id"), "component").distinct()
+    storage.publish_parquet(roots, f"{root}/level=0")
+    previous = None
+    current = spark.read.parquet(f"{root}/level=0")
     level = 0
-    while not frontier.isEmpty():
+    while True:
         level += 1
-        step = (frontier.select(F.col("id").alias("src"), "component").join(both, "src")
+        seen = current.select("id") if previous is None else current.select("id").unionByName(previous.select("id"))
+        step = (current.select(F.col("id").alias("src"), "component").join(both, "src")
                 .select(F.col("dst").alias("id"), "component").distinct()
-                .join(reached.select("id"), "id", "left_anti")
-                .select("id", "component", F.lit(level).cast("bigint").alias("hops")))
-        frontier = cut_lineage(step)
-        reached = cut_lineage(reached.unionByName(frontier))
-    return reached
+                .join(seen, "id", "left_anti"))
+        storage.publish_parquet(step, f"{root}/level={level}")
+        previous, current = current, spark.read.parquet(f"{root}/level={level}")
+        if current.isEmpty():
+            break
+    return spark.read.parquet(root).select("id", "component", F.col("level").cast("bigint").alias("hops"))
