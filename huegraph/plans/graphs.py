@@ -155,19 +155,19 @@ SELECT
 """
 
 
-# Undirected pairs p, both directions e, vertices v and the converged labels cc.
+# Undirected pairs cp, both directions ce, vertices cv and the converged labels cc.
 CC_CTES = """
-x AS (SELECT vertex_id, unnest(neighbors) AS n FROM adjacency),
-p AS MATERIALIZED (SELECT DISTINCT least(vertex_id, n) AS a, greatest(vertex_id, n) AS b
-                   FROM x WHERE n IS NOT NULL AND n <> vertex_id),
-e AS MATERIALIZED (SELECT a AS src, b AS dst FROM p UNION ALL SELECT b, a FROM p),
-v AS MATERIALIZED (SELECT vertex_id AS id FROM adjacency UNION SELECT n FROM x WHERE n IS NOT NULL),
+cx AS (SELECT vertex_id, unnest(neighbors) AS n FROM adjacency),
+cp AS MATERIALIZED (SELECT DISTINCT least(vertex_id, n) AS a, greatest(vertex_id, n) AS b
+                    FROM cx WHERE n IS NOT NULL AND n <> vertex_id),
+ce AS MATERIALIZED (SELECT a AS src, b AS dst FROM cp UNION ALL SELECT b, a FROM cp),
+cv AS MATERIALIZED (SELECT vertex_id AS id FROM adjacency UNION SELECT n FROM cx WHERE n IS NOT NULL),
 cc(id, component) USING KEY (id) AS (
-  SELECT id, id FROM v
+  SELECT id, id FROM cv
   UNION
-  SELECT e.dst, min(c.component)
-  FROM cc c JOIN e ON e.src = c.id JOIN recurring.cc cur ON cur.id = e.dst
-  GROUP BY e.dst, cur.component
+  SELECT ce.dst, min(c.component)
+  FROM cc c JOIN ce ON ce.src = c.id JOIN recurring.cc cur ON cur.id = ce.dst
+  GROUP BY ce.dst, cur.component
   HAVING min(c.component) < cur.component)
 """
 
@@ -178,7 +178,7 @@ CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + CC_CTES + "SELECT id, component F
 COMPONENT_EDGE_COUNTS_SQL = "WITH RECURSIVE " + CC_CTES + """
 SELECT c.component, c.n_vertices, coalesce(k.n_edges, 0) AS n_edges
 FROM (SELECT component, count(*) AS n_vertices FROM cc GROUP BY component) c
-LEFT JOIN (SELECT cc.component, count(*) AS n_edges FROM p JOIN cc ON p.a = cc.id GROUP BY cc.component) k
+LEFT JOIN (SELECT cc.component, count(*) AS n_edges FROM cp JOIN cc ON cp.a = cc.id GROUP BY cc.component) k
   USING (component)
 """
 
@@ -200,10 +200,10 @@ _HOPS_CTE = """,
 hop(id, component, hops) USING KEY (id) AS (
   SELECT DISTINCT component, component, CAST(0 AS BIGINT) FROM cc
   UNION
-  SELECT e.dst, min(h.component), min(h.hops) + 1
-  FROM hop h JOIN e ON e.src = h.id
-  WHERE e.dst NOT IN (SELECT id FROM recurring.hop)
-  GROUP BY e.dst)
+  SELECT ce.dst, min(h.component), min(h.hops) + 1
+  FROM hop h JOIN ce ON ce.src = h.id
+  WHERE ce.dst NOT IN (SELECT id FROM recurring.hop)
+  GROUP BY ce.dst)
 """
 HOP_DISTANCE_TO_COMPONENT_MIN_SQL = "WITH RECURSIVE " + CC_CTES + _HOPS_CTE + "SELECT id, component, hops FROM hop"
 
@@ -212,9 +212,7 @@ ROUNDS_TO_CONVERGE_SQL = ("WITH RECURSIVE " + CC_CTES + _HOPS_CTE
                           + "SELECT CAST(coalesce(max(hops), 0) AS BIGINT) AS rounds FROM hop")
 
 # Five-round labels against converged labels.
-FIVE_ROUND_LABEL_ERRORS_SQL = "WITH RECURSIVE " + CC_CTES + "," + FIVE_ROUNDS_CTES.replace(
-    "e AS MATERIALIZED (", "de AS MATERIALIZED (").replace("FROM e JOIN", "FROM de e JOIN").replace(
-    "v AS MATERIALIZED (", "dv AS MATERIALIZED (").replace("FROM v LEFT JOIN d ON v.id", "FROM dv v LEFT JOIN d ON v.id") + """
+FIVE_ROUND_LABEL_ERRORS_SQL = "WITH RECURSIVE " + FIVE_ROUNDS_CTES + "," + CC_CTES + """
 SELECT count(*) AS n_vertices,
        count(*) FILTER (WHERE r5.component IS DISTINCT FROM cc.component) AS n_wrong,
        count(DISTINCT r5.component) AS n_labels,
