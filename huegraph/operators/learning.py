@@ -1,9 +1,9 @@
 """Learning on colour histograms: scene classification, image clustering and palette quantisation.
 
 Image features are built JVM-side: per-image histograms (a partial
-aggregate) become shares of each channel, which are gathered into one
-fixed-length vector per image (at most ``3 * 257`` entries, so the per-image
-group is bounded) and handed to Spark ML. Palette quantisation runs Lloyd's
+aggregate) become shares of each channel, gathered in bin order into one
+fixed-length vector per image (``3 * 257`` entries, so the per-image group
+is bounded) for Spark ML. Palette quantisation runs Lloyd's
 k-means for all images at once with DataFrame joins and aggregations, on
 distinct colours weighted by their pixel counts.
 """
@@ -36,12 +36,15 @@ def histogram_features(pixels: DataFrame) -> DataFrame:
     bin_index = F.when(F.col("intensity").between(0, 255), F.col("intensity")).otherwise(F.lit(256))
     hist = (hist.withColumn("idx", (F.col("channel") - 1) * BINS_PER_CHANNEL + bin_index)
             .groupBy("image_id", "channel", "idx").agg(F.sum("n_pixels").alias("n")))
-    shares = hist.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("image_id", "channel")))
-    entries = shares.groupBy("image_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("idx").cast("int"), F.col("share")))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(N_FEATURES - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
-    return entries.select("image_id", array_to_vector(dense).alias("features"))
+    shares = (hist.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("image_id", "channel")))
+              .select("image_id", F.col("idx").cast("int").alias("idx"), "share"))
+    # Every bin of every image gets an explicit zero, so each image gathers exactly N_FEATURES
+    # entries that, sorted by bin number, are its dense vector.
+    zeros = shares.select("image_id").distinct().select(
+        "image_id", F.explode(F.sequence(F.lit(0), F.lit(N_FEATURES - 1))).alias("idx"), F.lit(0.0).alias("share"))
+    full = shares.unionByName(zeros).groupBy("image_id", "idx").agg(F.sum("share").alias("share"))
+    gathered = full.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("idx", "share"))).alias("bins"))
+    return gathered.select("image_id", array_to_vector(F.transform("bins", lambda b: b["share"])).alias("features"))
 
 
 def scene_training_set(images: DataFrame, features: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def scene_training_set(images: DataFrame, features: DataFrame) -> DataFrame:
     return features.join(labelled, "image_id")
 
 
-def train_scene_model(training: DataFrame, max_iter: int = 200, reg: float = 1e-4):
+def train_scene_model(training: DataFrame, max_iter: int = 50, reg: float = 1e-4):
     """Multinomial logistic regression on histogram shares."""
     return LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial").fit(training)
 
@@ -74,7 +77,7 @@ def scene_labels_for_unlabelled(images: DataFrame, pixels: DataFrame) -> DataFra
 def cluster_images(pixels: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """``(image_id, cluster)``: k-means (k-means|| start) over per-image histogram shares."""
     features = cut_lineage(histogram_features(pixels))
-    model = KMeans(k=k, seed=seed, maxIter=50).fit(features)
+    model = KMeans(k=k, seed=seed, maxIter=30).fit(features)
     return model.transform(features).select("image_id", F.col("prediction").cast("int").alias("cluster"))
 
 
