@@ -96,6 +96,16 @@ def _round_path(root: str, k: int) -> str:
     return f"{root}/round={k:04d}"
 
 
+def snapshot_labels(labels: DataFrame, snapshot_dir: str, round_no: int) -> DataFrame:
+    """Store one round's labels as ``snapshot_dir/round=<k>`` (all-or-nothing) and read them back.
+
+    The stored rows can be inspected, and a run can resume from them.
+    """
+    path = _round_path(snapshot_dir, round_no)
+    storage.publish_parquet(labels, path)
+    return labels.sparkSession.read.parquet(path)
+
+
 def last_complete_round(spark, root: str) -> int | None:
     """Highest round with a complete snapshot under ``root`` (temporary folders never count)."""
     rounds = [int(name.split("=")[1]) for name in storage.list_names(spark, root)
@@ -145,7 +155,7 @@ def _propagate(adj: DataFrame, rounds: int, snapshot_dir: str | None,
 
     done = last_complete_round(spark, root)
     if done is None:
-        storage.publish_parquet(seed_labels(adj), _round_path(root, 0))
+        snapshot_labels(seed_labels(adj), root, 0)
         done = 0
     labels = spark.read.parquet(_round_path(root, done))
     if on_round is not None:
@@ -153,8 +163,7 @@ def _propagate(adj: DataFrame, rounds: int, snapshot_dir: str | None,
             on_round(k, spark.read.parquet(_round_path(root, k)))
     for k in range(done + 1, rounds + 1):
         senders = labels.where(F.col("changed") & F.col("component").isNotNull())
-        storage.publish_parquet(propagate_once(labels, edges, senders, hot), _round_path(root, k))
-        labels = spark.read.parquet(_round_path(root, k))
+        labels = snapshot_labels(propagate_once(labels, edges, senders, hot), root, k)
         if on_round is not None:
             on_round(k, labels)
     if rounds < done:
