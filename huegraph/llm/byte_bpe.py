@@ -140,14 +140,22 @@ class SegmentEncoder:
 
 
 def vocabulary_encoder(vocabulary: Vocabulary) -> SegmentEncoder:
-    split, pieces = regex.compile(SPLIT_PATTERN).findall, Memo(lambda piece: vocabulary.encode_piece(piece.encode()))
+    split = regex.compile(SPLIT_PATTERN).findall
+    marks = Memo(vocabulary.encode_piece, 20_000)
 
     def encode(segment: str) -> list[int]:
         if segment[1:].isalpha() and segment[0] == " ":  # one pre-token: no need to split
             return vocabulary.encode_piece(segment.encode())
-        return [token for piece in split(segment) for token in pieces[piece]]
+        ids = []
+        for piece in split(segment):
+            if piece[0] == " " and piece != segment:  # remembered among the segments
+                ids.extend(array("i", encoder.after_space[piece[1:]]))
+            else:
+                ids.extend(marks[piece.encode()])
+        return ids
 
-    return SegmentEncoder(encode)
+    encoder = SegmentEncoder(encode)
+    return encoder
 
 
 def encode_column(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
@@ -157,9 +165,11 @@ def encode_column(spark: SparkSession, text: Column, vocabulary: Vocabulary) ->
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = once_per_worker(key, lambda: vocabulary_encoder(shipped.value))
-        packed = [encoder.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0] + [len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            ids += encoder.encode(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
 
     return encode.asNondeterministic()(text)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from heapq import heapify, heappop, heappush
 
 PAIR_SHIFT = 20
+# Links of a short piece, ready to copy.
+_AFTER, _BEFORE = list(range(1, 65)), list(range(-1, 63))
 
 
 def pair_key(left: int, right: int) -> int:
@@ -34,7 +36,7 @@ def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int] | r
     heapify(heap)
     # A dead symbol closes the list at both ends (index n is also index -1): no pair with it has a rank.
     symbols.append(-1)
-    after, before = list(range(1, n + 2)), list(range(-1, n))
+    after, before = (_AFTER[:n + 1], _BEFORE[:n + 1]) if n < len(_AFTER) else (list(range(1, n + 2)), list(range(-1, n)))
     merges = 0
     while heap:
         top = heappop(heap)
@@ -65,7 +67,7 @@ class Memo(dict):
     stays bounded while frequent keys survive.
     """
 
-    def __init__(self, make, size: int = 200_000, longest: int = 64):
+    def __init__(self, make, size: int = 150_000, longest: int = 64):
         super().__init__()
         self.make, self.size, self.longest, self.older = make, size, longest, {}
 
