@@ -95,13 +95,13 @@ class Accuracies:
         return 1 / (1 + F.exp(-total))
 
 
-def fit_accuracies(counted: DataFrame, most_misfires: float = 0.005, tolerance: float = 1e-9, max_rounds: int = 1000) -> Accuracies:
+def fit_accuracies(counted: DataFrame, most_misfires: float = 0.001, tolerance: float = 1e-9, max_rounds: int = 1000) -> Accuracies:
     """Estimate the rules' accuracies from the statistics of all documents.
 
     Each rule knows one kind of defect, so bad documents mostly get one bad
-    vote. What tells them from good ones is that a rule votes bad on at most
-    ``most_misfires`` of the good documents; without that bound the estimate
-    may call a common defect good. Only the number of documents per vote
+    vote. Two bounds keep the estimate from calling a common defect good: a rule
+    votes bad on at most ``most_misfires`` of the good documents, and on no
+    less of the bad ones than if the rules shared them evenly. Only the number of documents per vote
     pattern (3 to the number of rules at most) reaches the driver. Starts from the balance of votes; an empty table
     gives neutral accuracies.
     """
@@ -118,6 +118,9 @@ def fit_accuracies(counted: DataFrame, most_misfires: float = 0.005, tolerance:
             for vote in (-1, 0, 1):
                 table[k, :, vote + 1] = (weight @ (seen == vote) + 0.1) / (weight.sum() + 0.3)
         table[0, :, 0] = np.minimum(table[0, :, 0], most_misfires)
+        hits = np.maximum(table[1, :, 0], 1 / len(RULES))
+        table[1, :, 1:] *= ((1 - hits) / (1 - table[1, :, 0]))[:, None]
+        table[1, :, 0] = hits
         rows = np.arange(len(RULES))
         odds = np.log(share / (1 - share)) + (np.log(table[0]) - np.log(table[1]))[rows, seen + 1].sum(1)
         good = 1 / (1 + np.exp(-odds))
