@@ -125,38 +125,63 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return made.select("id", "size", F.explode("made.prefix").alias("shingle"), "made.common")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs (a, b)`` with the number of shingles of each set and of those they share."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    either = F.size("of_a") + F.size("of_b") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * either).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"), F.size(F.array_intersect("of_a", "of_b")).alias("both"))
+
+
+def _similar(size_a: Column, size_b: Column, both: Column, percent: int) -> Column:
+    return 100 * both >= percent * (size_a + size_b - both)
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``(id, own)``: how many shingles of each set occur in no other, where there are any."""
+    once = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1"))
+    return once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
 
 
 def links(sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)``, ``a < b``, that connect all of ``sets (id, shingles)`` which are connected at all."""
-    groups = cut_lineage(_prefixes(sets, percent))
+    similar = _similar(F.col("size_a"), F.col("size_b"), F.col("both"), percent)
     near = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
+    ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    groups = cut_lineage(_prefixes(sets, percent))
     centres = cut_lineage(groups.groupBy("shingle").agg(
         F.max(F.struct("common", (-F.col("id")).alias("id"), "size")).alias("centre"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("shingle", (-F.col("centre.id")).alias("centre"), F.col("centre.size").alias("centre_size")))
-    ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     first = (groups.join(centres, "shingle").where((F.col("id") != F.col("centre")) & near("size", "centre_size"))
              .select(*ordered("id", "centre")).distinct())
-    stars = cut_lineage(_confirmed(first, sets, percent))
+    compared = cut_lineage(_compared(first, sets))
+    stars = compared.where(similar).select("a", "b")
 
     # Pairs that a common neighbour already connects need no comparison of their own.
     labels = cut_lineage(connected_components(sets.select("id"), stars))
-    members = cut_lineage(groups.join(centres.select("shingle"), "shingle").join(labels, "id")
-                          .select("shingle", "id", "size", "component"))
+    members = cut_lineage(groups.join(centres, "shingle").join(labels, "id").select("shingle", "id", "size", "component", "centre", "centre_size"))
     apart = cut_lineage(members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                         .where("low < high").select("shingle"))
-    rest = members.join(apart, "shingle")
-    other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")])
-    pairs = (rest.join(other, "shingle").where((F.col("component") < F.col("other_component")) & near("size", "other_size"))
-             .select(*ordered("id", "other_id")).distinct().join(stars, ["a", "b"], "left_anti"))
-    return stars.unionByName(_confirmed(pairs, sets, percent))
+    rest = cut_lineage(members.join(apart, "shingle"))
+
+    # Seen from the centre, a set adds some shingles and lacks some. What it adds alone no other set shares,
+    # and two sets that lack different numbers differ by that much again.
+    own = cut_lineage(_own_shingles(sets.join(rest.select("id").distinct(), "id", "left_semi")))
+    shared = (compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), "both")
+              .unionByName(compared.select(F.col("b").alias("id"), F.col("a").alias("centre"), "both")))
+    both = F.when(F.col("id") == F.col("centre"), F.col("size")).otherwise(F.col("both"))
+    rest = cut_lineage(rest.join(own, "id", "left").join(shared, ["id", "centre"], "left").select(
+        "shingle", "id", "size", "component", F.least(F.coalesce("own", F.lit(0)), F.col("size") - both).alias("own"),
+        (F.col("size") - both).alias("adds"), (F.col("centre_size") - both).alias("lacks")))
+    other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "own", "adds", "lacks")])
+    common = F.least(F.col("adds") - F.col("own"), F.col("other_adds") - F.col("other_own"))
+    differ = F.coalesce(F.col("adds") + F.col("other_adds") - 2 * common + F.abs(F.col("lacks") - F.col("other_lacks")),
+                        F.col("own") + F.col("other_own"))
+    possible = _similar(F.col("size"), F.col("other_size"), (F.col("size") + F.col("other_size") - differ) / 2, percent)
+    pairs = (rest.join(other, "shingle").where((F.col("component") < F.col("other_component")) & near("size", "other_size") & possible)
+             .select(*ordered("id", "other_id")).distinct().join(compared, ["a", "b"], "left_anti"))
+    return stars.unionByName(_compared(pairs, sets).where(similar).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
