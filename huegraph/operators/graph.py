@@ -159,18 +159,19 @@ def validation_report(adj: DataFrame) -> DataFrame:
         for n in names])
 
 
-def attach_adjacency_outer(labels: DataFrame, adj: DataFrame) -> DataFrame:
-    """``(id, component, neighbors)`` for every labelled vertex; an undeclared vertex gets an empty list.
+def combined_lists(adj: DataFrame) -> DataFrame:
+    """``(id, neighbors)`` per declared vertex: the non-null neighbours of all its lines, repeats kept, ascending."""
+    listed = adj.select(F.col("vertex_id").alias("id"), F.explode_outer("neighbors").alias("n"))
+    return listed.groupBy("id").agg(F.array_sort(F.collect_list("n")).alias("neighbors"))
 
-    Split lines are merged first, so each vertex has one list.
-    """
-    merged = merge_duplicate_lines(adj).withColumnRenamed("vertex_id", "id")
+
+def attach_adjacency_outer(labels: DataFrame, adj: DataFrame) -> DataFrame:
+    """``(id, component, neighbors)`` for every vertex of ``labels``; an undeclared vertex gets an empty list."""
     empty = F.array().cast("array<bigint>")
-    return (labels.join(merged, "id", "left")
+    return (labels.join(combined_lists(adj), "id", "left")
             .select("id", "component", F.coalesce("neighbors", empty).alias("neighbors")))
 
 
 def attach_adjacency_inner(labels: DataFrame, adj: DataFrame) -> DataFrame:
-    """``(id, component, neighbors)`` for declared labelled vertices only; undeclared ones are dropped."""
-    merged = merge_duplicate_lines(adj).withColumnRenamed("vertex_id", "id")
-    return labels.join(merged, "id", "inner").select("id", "component", "neighbors")
+    """``(id, component, neighbors)`` for declared vertices of ``labels`` only; undeclared ones are dropped."""
+    return labels.join(combined_lists(adj), "id").select("id", "component", "neighbors")

@@ -30,32 +30,6 @@ from huegraph.sources import storage
 # Stored round labels: (id, component, changed). ``changed`` marks vertices
 # whose label differs from the previous round (gaining a first label counts).
 
-# A source with more out-edges than this is a hot key in the label join; its
-# edges are spread over SALTS buckets by a hash of the target.
-HOT_SOURCE_EDGES = 1_000_000
-SALTS = 32
-# Hot sources are broadcast only when there are at most this many of them.
-MAX_HOT_SOURCES = 100_000
-
-
-def hot_sources(edges: DataFrame, threshold: int = HOT_SOURCE_EDGES) -> DataFrame:
-    """Sources with more than ``threshold`` out-edges (at most ``edges / threshold`` rows)."""
-    return edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("src")
-
-
-def salt_edges(edges: DataFrame, hot: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Add ``salt``: a hash bucket of the target for hot sources, 0 otherwise."""
-    flagged = edges.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "src", "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    return flagged.select("src", "dst", salt.alias("salt"))
-
-
-def _salted_senders(senders: DataFrame, hot: DataFrame, salts: int) -> DataFrame:
-    flagged = senders.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "src", "left")
-    buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    return flagged.select("src", "component", F.explode(buckets).alias("salt"))
-
-
 def seed_labels(adj: DataFrame) -> DataFrame:
     """Round 0 over ``V``: declared vertices hold their own id, undeclared ones null."""
     roles = vertex_roles(adj)
@@ -63,25 +37,15 @@ def seed_labels(adj: DataFrame) -> DataFrame:
     return roles.select("id", F.when(is_declared, F.col("id")).alias("component"), is_declared.alias("changed"))
 
 
-def propagate_once(labels: DataFrame, edges: DataFrame, senders: DataFrame | None = None,
-                   hot: DataFrame | None = None, salts: int = SALTS) -> DataFrame:
+def propagate_once(labels: DataFrame, edges: DataFrame, senders: DataFrame | None = None) -> DataFrame:
     """One synchronous round: each vertex takes the least of its label and its in-neighbours' labels.
 
     ``senders`` are the labelled vertices whose label must be delivered this
-    round (by default all labelled vertices). When ``hot`` names hot sources
-    and ``edges`` carries a ``salt`` column (see :func:`salt_edges`), a hot
-    sender's label is copied to each salt bucket and the join runs on
-    ``(src, salt)``, so one source's edges are spread over many tasks.
-    Returns ``(id, component, changed)``.
+    round (by default all labelled vertices). Returns ``(id, component, changed)``.
     """
     if senders is None:
         senders = labels.where(F.col("component").isNotNull())
-    senders = senders.select(F.col("id").alias("src"), "component")
-    if hot is not None:
-        messages = edges.join(_salted_senders(senders, hot, salts), ["src", "salt"])
-    else:
-        messages = edges.join(senders, "src")
-    messages = messages.select(F.col("dst").alias("id"), "component", F.lit(False).alias("own"))
+    messages = send_labels(senders, edges).withColumn("own", F.lit(False))
     candidates = labels.select("id", "component", F.lit(True).alias("own")).unionByName(messages)
     merged = candidates.groupBy("id").agg(
         F.min("component").alias("component"),
@@ -115,7 +79,7 @@ def last_complete_round(spark, root: str) -> int | None:
 
 def propagate_labels(adj: DataFrame, rounds: int = 5, snapshot_dir: str | None = None,
                      on_round: Callable[[int, DataFrame], None] | None = None,
-                     undeclared: str = "keep", hot_threshold: int = HOT_SOURCE_EDGES) -> DataFrame:
+                     undeclared: str = "keep") -> DataFrame:
     """Labels after exactly ``rounds`` rounds, over every vertex of ``V``.
 
     Every round's ``(id, component, changed)`` is stored under
@@ -123,36 +87,25 @@ def propagate_labels(adj: DataFrame, rounds: int = 5, snapshot_dir: str | None =
     run resumes after the last of them. Returns the final snapshot's rows;
     with ``undeclared="drop"`` only declared vertices are returned. Undeclared
     vertices own no edges, so dropping them at the end gives the same labels
-    as never creating them. Sources with more than ``hot_threshold`` edges
-    are salted in the label join (see :func:`propagate_once`).
+    as never creating them. Labels and edges are both stored tables, so Spark
+    can split the label join where one source owns very many edges.
     """
     if undeclared not in ("keep", "drop"):
         raise ValueError("undeclared must be 'keep' or 'drop'")
-    labels = _propagate(adj, rounds, snapshot_dir, on_round, hot_threshold)
+    labels = _propagate(adj, rounds, snapshot_dir, on_round)
     if undeclared == "drop":
         labels = labels.join(declared_ids(adj), "id", "left_semi")
     return labels
 
 
 def _propagate(adj: DataFrame, rounds: int, snapshot_dir: str | None,
-               on_round: Callable[[int, DataFrame], None] | None,
-               hot_threshold: int = HOT_SOURCE_EDGES) -> DataFrame:
+               on_round: Callable[[int, DataFrame], None] | None) -> DataFrame:
     spark = adj.sparkSession
     root = snapshot_dir or new_run_dir(spark, "labels")
-    hot_path, edges_path = f"{root}/hot_sources", f"{root}/edges"
+    edges_path = f"{root}/edges"
     if not storage.exists(spark, edges_path):
         storage.publish_parquet(directed_edges(adj), edges_path)
     edges = spark.read.parquet(edges_path)
-    if not storage.exists(spark, hot_path):
-        storage.publish_parquet(hot_sources(edges, hot_threshold), hot_path)
-    hot = spark.read.parquet(hot_path)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_HOT_SOURCES:
-        # No hot source, or too many to broadcast: the plain join, split by adaptive execution if skewed.
-        hot = None
-    else:
-        edges = salt_edges(edges, hot)
-
     done = last_complete_round(spark, root)
     if done is None:
         snapshot_labels(seed_labels(adj), root, 0)
@@ -163,7 +116,7 @@ def _propagate(adj: DataFrame, rounds: int, snapshot_dir: str | None,
             on_round(k, spark.read.parquet(_round_path(root, k)))
     for k in range(done + 1, rounds + 1):
         senders = labels.where(F.col("changed") & F.col("component").isNotNull())
-        labels = snapshot_labels(propagate_once(labels, edges, senders, hot), root, k)
+        labels = snapshot_labels(propagate_once(labels, edges, senders), root, k)
         if on_round is not None:
             on_round(k, labels)
     if rounds < done:
@@ -177,22 +130,12 @@ def component_sizes(labels: DataFrame) -> DataFrame:
             .groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices")))
 
 
-def label_candidates(labels: DataFrame, messages: DataFrame) -> DataFrame:
-    """A vertex's own label plus the labels sent to it (duplicates kept)."""
-    return labels.select("id", "component").unionByName(messages.select("id", "component"))
-
-
 def send_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Each labelled vertex's label, delivered to the targets of its edges: ``(id, component)``."""
     senders = labels.where(F.col("component").isNotNull()).select(F.col("id").alias("src"), "component")
     return edges.join(senders, "src").select(F.col("dst").alias("id"), "component")
 
 
-def min_label(candidates: DataFrame) -> DataFrame:
-    """Smallest candidate label per vertex."""
-    return candidates.groupBy("id").agg(F.min("component").alias("component"))
-
-
 def sort_components(sizes: DataFrame) -> DataFrame:
     """Component sizes ascending by label (not by size)."""
     return sizes.orderBy("component")

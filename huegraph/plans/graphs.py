@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from huegraph.operators import components as C
 from huegraph.operators import graph as G
 from huegraph.operators import propagation as P
-from huegraph.session import new_run_dir
+from huegraph.session import cut_lineage, new_run_dir
 from huegraph.sources import storage, text
 from huegraph.sources.tables import read_adjacency
 
@@ -46,6 +46,16 @@ DECLARED_COMPONENT_SIZES_SQL = "WITH " + FIVE_ROUNDS_CTES + """
 SELECT component, count(*) AS n_vertices FROM r5 WHERE id IN (SELECT id FROM d) GROUP BY component
 """
 
+# Five-round labels with each vertex's own list, empty for undeclared vertices.
+ATTACH_ADJACENCY_OUTER_SQL = "WITH " + FIVE_ROUNDS_CTES + """,
+lists AS (SELECT vertex_id AS id, list(n ORDER BY n) AS neighbors
+          FROM (SELECT vertex_id, unnest(neighbors) AS n FROM adjacency) WHERE n IS NOT NULL GROUP BY vertex_id)
+SELECT id, component, coalesce(neighbors, CAST([] AS BIGINT[])) AS neighbors FROM r5 LEFT JOIN lists USING (id)
+"""
+
+# The same for declared vertices only.
+ATTACH_ADJACENCY_INNER_SQL = ATTACH_ADJACENCY_OUTER_SQL + "WHERE id IN (SELECT id FROM d)"
+
 # Labels after one round.
 PROPAGATE_ONCE_SQL = "WITH " + FIVE_ROUNDS_CTES + "SELECT id, component FROM r1"
 
@@ -256,9 +266,7 @@ def write_component_size_files(spark: SparkSession, tables_dir: str, out_dir: st
                                mode: str = "errorifexists") -> DataFrame:
     """Write the five-round sizes in the ``tsv``, ``space`` and ``tuple`` layouts; return ``(layout, line)``."""
     root = out_dir or new_run_dir(spark, "component_size_files")
-    labels = five_round_labels(spark, tables_dir, f"{root}/rounds")
-    storage.publish_parquet(P.component_sizes(labels), f"{root}/_sizes")
-    sizes = spark.read.parquet(f"{root}/_sizes")
+    sizes = cut_lineage(P.component_sizes(five_round_labels(spark, tables_dir)))
     frames = []
     for layout in text.COMPONENT_LAYOUTS:
         text.write_component_sizes(sizes, f"{root}/{layout}", layout, mode=mode)
@@ -270,6 +278,16 @@ def write_component_size_files(spark: SparkSession, tables_dir: str, out_dir: st
     return out
 
 
+def attach_adjacency_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-round label and neighbour list of every vertex; undeclared vertices have an empty list."""
+    return G.attach_adjacency_outer(five_round_labels(spark, tables_dir), _adj(spark, tables_dir))
+
+
+def attach_adjacency_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-round label and neighbour list of every declared vertex."""
+    return G.attach_adjacency_inner(five_round_labels(spark, tables_dir), _adj(spark, tables_dir))
+
+
 def propagate_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One round from the seed labels: ``(id, component)`` over every vertex."""
     adj = _adj(spark, tables_dir)

@@ -205,7 +205,7 @@ def write_histogram_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     rescan pixels. Returns ``(layout, line)`` read back from the folders.
     """
     root = _out(spark, out_dir, "histogram_files")
-    hist_path = f"{root}/_histogram"
+    hist_path = new_run_dir(spark, "histogram")
     storage.publish_parquet(H.color_histogram(read_pixels(spark, tables_dir)), hist_path)
     hist = spark.read.parquet(hist_path)
     frames = []

@@ -248,10 +248,9 @@ class EdgeLogApplier:
         if current is None:
             self._publish(E.base_registers(G.undirected_edges(adjacency)), G.all_vertices(adjacency), "")
             current = self._current()
-        folder, mark = current
+        # Events may be loaded after later ones, so all are merged again; merging one twice changes nothing.
+        folder, _ = current
         events = E.normalise_events(edge_log)
-        if mark:
-            events = events.where(F.unix_micros("arrived_at") > F.lit(int(mark)))
         if until is not None:
             events = events.where(F.col("arrived_at") <= F.lit(until))
         batch_mark = events.agg(F.max(F.unix_micros("arrived_at"))).first()[0]

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "huegraph", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "huegraph", shuffle_partitions: int = 2000,
                   extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE coalesces small shuffles and splits skewed join partitions at run time;
-    times are kept in UTC so that dates derived from timestamps are UTC dates.
+    it merges shuffle partitions but never adds any, so the default is set for
+    large inputs and small ones are merged (tests pass a small number). Times
+    are kept in UTC so that dates derived from timestamps are UTC dates.
     ``driver_memory`` matters in local mode, where the driver JVM runs every task.
     """
     builder = (

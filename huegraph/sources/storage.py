@@ -25,11 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` holds a finished Spark write (its _SUCCESS marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
@@ -143,7 +138,7 @@ def publish_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 class VersionedTable:
     """A table stored as numbered versions with an atomically moved pointer.
 
-    ``root/v=<n>`` holds version ``n``; the newest ``root/_CURRENT.<k>`` file
+    ``root/v=<n>-<run>`` holds version ``n`` as one run wrote it; the newest ``root/_CURRENT.<k>`` file
     names the current one. Replacing the table writes a new version and then moves the pointer,
     so readers see either the old or the new table, never a mix.
     Metadata (for example the last applied batch) travels with each version
@@ -154,38 +149,34 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> tuple[int, str] | None:
+    def _pointer(self) -> tuple[str, str] | None:
         text = read_pointer(self.spark, self.root)
         if not text:
             return None
-        version, _, meta = text.partition("\n")
-        return int(version), meta
+        name, _, meta = text.partition("\n")
+        return name, meta
 
     def current_version(self) -> int | None:
         pointer = self._pointer()
-        return None if pointer is None else pointer[0]
+        return None if pointer is None else int(pointer[0].removeprefix("v=").partition("-")[0])
 
     def current_meta(self) -> str | None:
         pointer = self._pointer()
         return None if pointer is None else pointer[1]
 
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
     def read(self, schema=None) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
+        pointer = self._pointer()
+        if pointer is None:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path_of(version))
+        return reader.parquet(f"{self.root}/{pointer[0]}")
 
     def commit(self, df: DataFrame, version: int, meta: str = "") -> None:
         """Write ``df`` as ``version`` and make it current.
 
-        Re-committing a version that is already complete (a replay after a
-        stop) keeps the stored rows and only moves the pointer.
+        Each attempt has a folder of its own, so rows that a stopped run left
+        behind are never taken for this version.
         """
-        path = self.path_of(version)
-        if not exists(self.spark, path):
-            publish_parquet(df, path)
-        publish_pointer(self.spark, self.root, f"{version}\n{meta}")
+        name = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
+        publish_parquet(df, f"{self.root}/{name}")
+        publish_pointer(self.spark, self.root, f"{name}\n{meta}")

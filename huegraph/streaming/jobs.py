@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huegraph.functions.columns import utc_floor
@@ -19,11 +19,12 @@ from huegraph.streaming.common import (batch_path, publish_batch_output, read_ou
 
 HOURLY_PARTIAL_SCHEMA = "window_start timestamp, channel int, intensity int, n_pixels long, batch int"
 LATE_SCHEMA = "window_start timestamp, n_late long, batch int"
-EDGE_PARTIAL_SCHEMA = "window_start timestamp, op string, n_events long, batch int"
+EDGE_PARTIAL_SCHEMA = "window_start timestamp, op string, event_id long, batch int"
+LATE_EDGE_SCHEMA = "event_id long, src long, dst long, op string, event_time timestamp, arrived_at timestamp, window_start timestamp, batch int"
 
 
 def _emit_closed(spark: SparkSession, root: str, batch_id: int, partial_schema: str, keys: list[str],
-                 value: str, window_seconds: int, lateness_seconds: int) -> None:
+                 total: Column, window_seconds: int, lateness_seconds: int) -> None:
     """Publish windows whose deadline the stream passed during this batch, with their final sums."""
     now = stream_progress(spark, root, batch_id)
     before = stream_progress(spark, root, batch_id - 1) if batch_id > 0 else None
@@ -35,7 +36,7 @@ def _emit_closed(spark: SparkSession, root: str, batch_id: int, partial_schema:
     if before is not None:
         newly = newly & (deadline >= F.lit(before))
     partials = read_outputs(spark, root, "partials", partial_schema).where(F.col("batch") <= batch_id)
-    closed = partials.where(newly).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+    closed = partials.where(newly).groupBy(*keys).agg(total)
     publish_batch_output(closed, root, "closed", batch_id)
 
 
@@ -66,7 +67,7 @@ def streaming_hourly_histogram(spark: SparkSession, tables_dir: str, root: str |
         finally:
             rows.unpersist()
         _emit_closed(spark, root, batch_id, HOURLY_PARTIAL_SCHEMA, ["window_start", "channel", "intensity"],
-                     "n_pixels", 3600, lateness_seconds)
+                     F.sum("n_pixels").cast("bigint").alias("n_pixels"), 3600, lateness_seconds)
 
     stream = read_table_stream(spark, tables_dir, "pixels", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
@@ -80,26 +81,20 @@ def hourly_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return late.groupBy("window_start").agg(F.sum("n_late").cast("bigint").alias("n_late_rows"))
 
 
-def _edge_events(stream: DataFrame, dedup_delay: str) -> DataFrame:
-    """Stream events de-duplicated by ``event_id`` (copies are identical, so they share ``arrived_at``).
-
-    The de-duplication state is bounded by a watermark on ``arrived_at``: an
-    event delivered more than ``dedup_delay`` behind the latest arrival seen
-    is treated as late and dropped, which cannot happen while the log is read
-    in arrival order.
-    """
-    return (stream.withWatermark("arrived_at", dedup_delay)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .withColumn("op", F.lower(F.trim(F.col("op")))))
+def _edge_events(stream: DataFrame) -> DataFrame:
+    """Stream events with a normalised ``op``. Copies of an event stay in; they are told by ``event_id`` on reading."""
+    return stream.withColumn("op", F.lower(F.trim(F.col("op"))))
 
 
 def streaming_edge_changes_windowed(spark: SparkSession, tables_dir: str, root: str | None = None,
-                                    lateness_seconds: int = 6 * 3600, dedup_delay: str = "1 day",
+                                    lateness_seconds: int = 6 * 3600,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily counts of edge additions and removals by event time from a stream of the edge log.
 
     An event counts in its UTC day if ``arrived_at <= day end + lateness``;
-    later events go to ``root/late``. Closed days are emitted once in
+    later events go to ``root/late`` in full. Each event counts once, however
+    often and in whatever order it is delivered: batches store event ids, which
+    are counted without copies on reading. Closed days are emitted once in
     ``root/closed``. Returns ``(window_start, op, n_events)`` over everything
     processed so far.
     """
@@ -112,28 +107,31 @@ def streaming_edge_changes_windowed(spark: SparkSession, tables_dir: str, root:
                 .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             on_time = F.unix_micros("arrived_at") <= F.unix_micros("window_start") + F.lit(span_us)
-            counts = rows.where(on_time).groupBy("window_start", "op").agg(F.count(F.lit(1)).alias("n_events"))
-            publish_batch_output(counts, root, "partials", batch_id)
-            late = rows.where(~on_time).groupBy("window_start").agg(F.count(F.lit(1)).alias("n_late"))
-            publish_batch_output(late, root, "late", batch_id)
-            progress = batch.agg(F.max(F.unix_micros("arrived_at")).alias("progress_us"))
+            publish_batch_output(rows.where(on_time).select("window_start", "op", "event_id").distinct(), root, "partials", batch_id)
+            late = rows.where(~on_time).dropDuplicates(["event_id"])
+            publish_batch_output(late.select("event_id", "src", "dst", "op", "event_time", "arrived_at", "window_start"), root, "late", batch_id)
+            progress = rows.agg(F.max(F.unix_micros("arrived_at")).alias("progress_us"))
             publish_batch_output(progress, root, "progress", batch_id)
         finally:
             rows.unpersist()
-        _emit_closed(spark, root, batch_id, EDGE_PARTIAL_SCHEMA, ["window_start", "op"], "n_events",
-                     86400, lateness_seconds)
+        _emit_closed(spark, root, batch_id, EDGE_PARTIAL_SCHEMA, ["window_start", "op"],
+                     F.count_distinct("event_id").alias("n_events"), 86400, lateness_seconds)
 
-    events = _edge_events(read_table_stream(spark, tables_dir, "edge_log", max_files_per_trigger), dedup_delay)
+    events = _edge_events(read_table_stream(spark, tables_dir, "edge_log", max_files_per_trigger))
     run_available(events.writeStream.foreachBatch(process), f"{root}/_checkpoint")
     partials = read_outputs(spark, root, "partials", EDGE_PARTIAL_SCHEMA)
-    return partials.groupBy("window_start", "op").agg(F.sum("n_events").cast("bigint").alias("n_events"))
+    return partials.groupBy("window_start", "op").agg(F.count_distinct("event_id").alias("n_events"))
+
+
+def late_edge_events(spark: SparkSession, root: str) -> DataFrame:
+    """Side output of :func:`streaming_edge_changes_windowed`: the events that came too late to count, once each."""
+    return read_outputs(spark, root, "late", LATE_EDGE_SCHEMA).drop("batch").dropDuplicates(["event_id"])
 
 
 LABEL_SCHEMA = "id long, component long"
 
 
 def streaming_component_sizes_adds_only(spark: SparkSession, tables_dir: str, root: str | None = None,
-                                        dedup_delay: str = "1 day",
                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Component sizes kept up to date as the edge log adds edges; removals are only counted.
 
@@ -163,8 +161,7 @@ def streaming_component_sizes_adds_only(spark: SparkSession, tables_dir: str, ro
             return
         events = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            publish_batch_output(events.agg(F.count(F.when(F.col("op") == "remove", 1)).alias("n_removals")),
-                                 root, "removals", batch_id)
+            publish_batch_output(events.where(F.col("op") == "remove").select("event_id").distinct(), root, "removals", batch_id)
             adds = (events.where((F.col("op") == "add") & (F.col("src") != F.col("dst")))
                     .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
             labels = latest_labels(batch_id)
@@ -186,14 +183,15 @@ def streaming_component_sizes_adds_only(spark: SparkSession, tables_dir: str, ro
         finally:
             events.unpersist()
 
-    events = _edge_events(read_table_stream(spark, tables_dir, "edge_log", max_files_per_trigger), dedup_delay)
+    events = _edge_events(read_table_stream(spark, tables_dir, "edge_log", max_files_per_trigger))
     run_available(events.writeStream.foreachBatch(process), f"{root}/_checkpoint")
     return C.component_sizes(latest_labels(1 << 62))
 
 
 def removal_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Side output of :func:`streaming_component_sizes_adds_only`: removal events not applied, per batch."""
-    return read_outputs(spark, root, "removals", "n_removals long, batch int")
+    """Side output of :func:`streaming_component_sizes_adds_only`: removal events not applied, by the batch that first had them."""
+    events = read_outputs(spark, root, "removals", "event_id long, batch int")
+    return events.groupBy("event_id").agg(F.min("batch").alias("batch")).groupBy("batch").agg(F.count(F.lit(1)).alias("n_removals"))
 
 
 # Final hourly histogram of on-time rows (ingested within two hours of the window end).

@@ -267,11 +267,3 @@ def test_hop_distances_grouped_and_distributed_agree(spark):
     for limit in (3, 1_000_000):
         got = {r.id: (r.component, r.hops) for r in C.hop_distances(labels, pairs_df, max_group_edges=limit).collect()}
         assert got == want
-
-
-def test_salted_propagation_matches_plain(spark, data_dir):
-    adj = spark.read.parquet(f"{data_dir}/sf0.001/adjacency.parquet")
-    plain = P.propagate_labels(adj, rounds=5).select("id", "component")
-    # A threshold of 3 out-edges makes many sources hot, exercising the salted join.
-    salted = P.propagate_labels(adj, rounds=5, hot_threshold=3).select("id", "component")
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
