@@ -8,8 +8,7 @@ rounds grows with the logarithm of the component size rather than with its
 diameter (a 400-vertex path settles in a handful of rounds, not 400). The
 edge table is checkpointed every round so the plan stays short and the rows
 survive the loss of an executor. A hub with a huge neighbourhood is a hot
-key in the joins. The minima are stored and read back first, so that both
-inputs of a join are plain shuffles, which adaptive execution can split.
+key in the joins, whose aggregated side keeps its partition in one task.
 
 Hop distances need breadth-first search from each component's smallest id.
 Components whose edge count is within ``max_group_edges`` are hashed into
@@ -41,13 +40,13 @@ def _normalise(pairs: DataFrame, x: str, y: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smallest = cut_lineage(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
+    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     larger = both.where(F.col("v") > F.col("u")).join(smallest, "u")
     return _normalise(larger, "v", "m")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = cut_lineage(edges.groupBy("b").agg(F.min("a").alias("m")))
+    smallest = edges.groupBy("b").agg(F.min("a").alias("m"))
     linked = edges.join(smallest, "b").select(F.col("a").alias("v"), "m")
     centre = smallest.select(F.col("b").alias("v"), "m")
     return _normalise(linked.unionByName(centre), "v", "m")
