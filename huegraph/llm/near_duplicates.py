@@ -102,7 +102,10 @@ def _candidates(classes: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(id, size, shingle, common)``: the shingles of which linked sets must share one; how ordinary a set is."""
+    """``(id, size, at, shingle, common)``: the shingles of which linked sets must share one; how ordinary a set is.
+
+    Shingles are numbered by ``at`` in one order for all sets, rare ones first.
+    """
     counter = F.expr(f"cast(shingle & {COUNTERS - 1} as int)")
     counts = (sets.select(F.explode("shingles").alias("shingle")).groupBy(counter.alias("counter"))
               .agg(F.count(F.lit(1)).alias("n")).toArrow())  # COUNTERS rows at most
@@ -122,7 +125,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         return pa.StructArray.from_arrays([_longs(prefixes), pa.array(common, pa.float64())], ["prefix", "common"])
 
     made = sets.select("id", F.size("shingles").alias("size"), make.asNondeterministic()("shingles").alias("made"))
-    return made.select("id", "size", F.explode("made.prefix").alias("shingle"), "made.common")
+    return made.select("id", "size", F.posexplode("made.prefix").alias("at", "shingle"), "made.common")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,13 +140,6 @@ def _similar(size_a: Column, size_b: Column, both: Column, percent: int) -> Colu
     return 100 * both >= percent * (size_a + size_b - both)
 
 
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """``(id, own)``: how many shingles of each set occur in no other, where there are any."""
-    once = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-            .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1"))
-    return once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-
-
 def links(sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)``, ``a < b``, that connect all of ``sets (id, shingles)`` which are connected at all."""
     similar = _similar(F.col("size_a"), F.col("size_b"), F.col("both"), percent)
@@ -160,26 +156,15 @@ def links(sets: DataFrame, percent: int) -> DataFrame:
 
     # Pairs that a common neighbour already connects need no comparison of their own.
     labels = cut_lineage(connected_components(sets.select("id"), stars))
-    members = cut_lineage(groups.join(centres, "shingle").join(labels, "id").select("shingle", "id", "size", "component", "centre", "centre_size"))
+    members = cut_lineage(groups.join(labels, "id").select("shingle", "id", "size", "at", "component"))
     apart = cut_lineage(members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                         .where("low < high").select("shingle"))
     rest = cut_lineage(members.join(apart, "shingle"))
-
-    # Seen from the centre, a set adds some shingles and lacks some. What it adds alone no other set shares,
-    # and two sets that lack different numbers differ by that much again.
-    own = cut_lineage(_own_shingles(sets.join(rest.select("id").distinct(), "id", "left_semi")))
-    shared = (compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), "both")
-              .unionByName(compared.select(F.col("b").alias("id"), F.col("a").alias("centre"), "both")))
-    both = F.when(F.col("id") == F.col("centre"), F.col("size")).otherwise(F.col("both"))
-    rest = cut_lineage(rest.join(own, "id", "left").join(shared, ["id", "centre"], "left").select(
-        "shingle", "id", "size", "component", F.least(F.coalesce("own", F.lit(0)), F.col("size") - both).alias("own"),
-        (F.col("size") - both).alias("adds"), (F.col("centre_size") - both).alias("lacks")))
-    other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "own", "adds", "lacks")])
-    common = F.least(F.col("adds") - F.col("own"), F.col("other_adds") - F.col("other_own"))
-    differ = F.coalesce(F.col("adds") + F.col("other_adds") - 2 * common + F.abs(F.col("lacks") - F.col("other_lacks")),
-                        F.col("own") + F.col("other_own"))
-    possible = _similar(F.col("size"), F.col("other_size"), (F.col("size") + F.col("other_size") - differ) / 2, percent)
-    pairs = (rest.join(other, "shingle").where((F.col("component") < F.col("other_component")) & near("size", "other_size") & possible)
+    other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "at", "component")])
+    # From the first shingle that two sets share on, what is left of the shorter rest bounds how many they share.
+    at_most = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    possible = _similar(F.col("size"), F.col("other_size"), at_most, percent)
+    pairs = (rest.join(other, "shingle").where((F.col("component") < F.col("other_component")) & possible)
              .select(*ordered("id", "other_id")).distinct().join(compared, ["a", "b"], "left_anti"))
     return stars.unionByName(_compared(pairs, sets).where(similar).select("a", "b"))
 
