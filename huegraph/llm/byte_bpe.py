@@ -76,8 +76,27 @@ class PerfectHash:
         return self.slots[-1 - shift if shift < 0 else self._slot(h, shift)]
 
 
+class TokenBytes:
+    """The bytes of every token, laid end to end in the order of their ids: all that decoding needs."""
+
+    def __init__(self, tokens: list[bytes], ids: list[int]):
+        self.lengths = np.zeros(max(ids) + 1, np.int64)
+        self.lengths[ids] = [len(token) for token in tokens]
+        self.ends = np.cumsum(self.lengths)
+        self.bytes = np.frombuffer(b"".join(token for _, token in sorted(zip(ids, tokens))), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """Bytes of the tokens ``ids``, in order."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        if not len(ends):
+            return b""
+        shift = np.repeat(self.ends[ids] - ends, lengths)
+        return self.bytes[shift + np.arange(ends[-1])].tobytes()
+
+
 class Vocabulary:
-    """Ranks of a byte-level BPE vocabulary, with the tables that encoding and decoding need."""
+    """Ranks of a byte-level BPE vocabulary, with the tables that encoding needs."""
 
     def __init__(self, tokens: list[bytes], ids: list[int]):
         self.tokens, self.ids = tokens, ids
@@ -91,11 +110,6 @@ class Vocabulary:
                 if left is not None and right is not None:
                     self.pairs[left << PAIR_SHIFT | right] = rank
         self.own_id = range(max(ids) + 1)
-        lengths = np.zeros(max(ids) + 1, np.int64)
-        lengths[ids] = [len(token) for token in tokens]
-        self.ends = np.cumsum(lengths)
-        self.lengths = lengths
-        self.bytes = np.frombuffer(b"".join(token for _, token in sorted(zip(ids, tokens))), np.uint8)
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -113,15 +127,6 @@ class Vocabulary:
         merge_pairs(symbols, self.pairs, self.own_id)
         return [s for s in symbols if s >= 0]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """Bytes of the tokens ``ids``, in order."""
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        if not len(ends):
-            return b""
-        shift = np.repeat(self.ends[ids] - ends, lengths)
-        return self.bytes[shift + np.arange(ends[-1])].tobytes()
-
 
 class SegmentEncoder:
     """Encodes texts segment by segment, remembering frequent segments.
@@ -176,7 +181,7 @@ def encode_column(spark: SparkSession, text: Column, vocabulary: Vocabulary) ->
 
 def decode_column(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that a column of token ids stands for; null ids give no bytes."""
-    shipped = spark.sparkContext.broadcast(vocabulary)
+    shipped = spark.sparkContext.broadcast(TokenBytes(vocabulary.tokens, vocabulary.ids))
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
