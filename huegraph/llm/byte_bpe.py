@@ -132,11 +132,12 @@ class SegmentEncoder:
     """Encodes texts segment by segment, remembering frequent segments.
 
     ``encode`` turns a segment into ids; ``typecode`` is the array type that packs them.
+    Up to twice ``remembered`` segments are kept.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], typecode: str = "i"):
+    def __init__(self, encode: Callable[[str], list[int]], typecode: str = "i", remembered: int = 150_000):
         self.pack = lambda segment: array(typecode, encode(segment)).tobytes()
-        self.after_space = Memo(lambda segment: self.pack(" " + segment))
+        self.after_space = Memo(lambda segment: self.pack(" " + segment), remembered)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``."""
@@ -159,7 +160,7 @@ def vocabulary_encoder(vocabulary: Vocabulary) -> SegmentEncoder:
                 ids.extend(marks[piece.encode()])
         return ids
 
-    encoder = SegmentEncoder(encode)
+    encoder = SegmentEncoder(encode, remembered=300_000)
     return encoder
 
 

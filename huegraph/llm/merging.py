@@ -29,33 +29,41 @@ def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int] | r
     n, get = len(symbols), ranks.get
     shift = n.bit_length()
     mask = (1 << shift) - 1
-    heap = [rank << shift | at for at, rank in enumerate(
-        map(get, [left << PAIR_SHIFT | right for left, right in zip(symbols, symbols[1:])])) if rank is not None]
+    # The entry that stands for the pair that starts at each symbol; older entries in the heap are passed over.
+    current = [None if rank is None else rank << shift | at for at, rank in enumerate(
+        map(get, [left << PAIR_SHIFT | right for left, right in zip(symbols, symbols[1:])]))]
+    heap = [entry for entry in current if entry is not None]
     if not heap:
         return 0
     heapify(heap)
     # A dead symbol closes the list at both ends (index n is also index -1): no pair with it has a rank.
     symbols.append(-1)
+    current += None, None
     after, before = (_AFTER[:n + 1], _BEFORE[:n + 1]) if n < len(_AFTER) else (list(range(1, n + 2)), list(range(-1, n)))
     merges = 0
     while heap:
         top = heappop(heap)
-        at, rank = top & mask, top >> shift
-        right = after[at]
-        if get(symbols[at] << PAIR_SHIFT | symbols[right]) != rank:
+        at = top & mask
+        if current[at] != top:
             continue  # one of the two has merged otherwise since this pair was queued
-        symbol = symbols[at] = merged[rank]
+        right = after[at]
+        symbol = symbols[at] = merged[top >> shift]
         symbols[right] = -1
+        current[right] = current[at] = None
         merges += 1
         right = after[at] = after[right]
         before[right] = at
         rank = get(symbol << PAIR_SHIFT | symbols[right])
         if rank is not None:
-            heappush(heap, rank << shift | at)
+            entry = current[at] = rank << shift | at
+            heappush(heap, entry)
         left = before[at]
         rank = get(symbols[left] << PAIR_SHIFT | symbol)
-        if rank is not None:
-            heappush(heap, rank << shift | left)
+        if rank is None:
+            current[left] = None
+        else:
+            entry = current[left] = rank << shift | left
+            heappush(heap, entry)
     symbols.pop()
     return merges
 
