@@ -9,8 +9,10 @@ written again, so nothing is counted twice.
 Window lateness is decided per row from the row's own timestamps (for
 example ``ingested_at <= window end + 2 hours``), so results do not depend
 on how the stream is cut into batches. A window is *closed* once the
-stream's progress (the largest arrival time seen) has passed its deadline;
-closed windows are emitted once, into ``closed/batch=<id>``.
+stream's progress (the largest arrival time seen) has passed its deadline.
+The batch that closes a window emits it into ``closed/batch=<id>``; a later
+batch with on-time rows for it emits the whole window again, and the newest
+version counts.
 """
 
 from __future__ import annotations

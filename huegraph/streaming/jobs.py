@@ -20,24 +20,31 @@ from huegraph.streaming.common import (batch_path, publish_batch_output, read_ou
 HOURLY_PARTIAL_SCHEMA = "window_start timestamp, channel int, intensity int, n_pixels long, batch int"
 LATE_SCHEMA = "window_start timestamp, n_late long, batch int"
 EDGE_PARTIAL_SCHEMA = "window_start timestamp, op string, event_id long, batch int"
+CLOSED_EDGE_SCHEMA = "window_start timestamp, op string, n_events long, batch int"
 LATE_EDGE_SCHEMA = "event_id long, src long, dst long, op string, event_time timestamp, arrived_at timestamp, window_start timestamp, batch int"
 
 
 def _emit_closed(spark: SparkSession, root: str, batch_id: int, partial_schema: str, keys: list[str],
                  total: Column, window_seconds: int, lateness_seconds: int) -> None:
-    """Publish windows whose deadline the stream passed during this batch, with their final sums."""
+    """Publish the closed windows that this batch closed or brought on-time rows for, with their sums so far."""
     now = stream_progress(spark, root, batch_id)
     before = stream_progress(spark, root, batch_id - 1) if batch_id > 0 else None
     if now is None:
         return
     span_us = (window_seconds + lateness_seconds) * 1_000_000
     deadline = F.unix_micros("window_start") + F.lit(span_us)
-    newly = deadline < F.lit(now)
+    partials = (read_outputs(spark, root, "partials", partial_schema)
+                .where((F.col("batch") <= batch_id) & (deadline < F.lit(now))))
     if before is not None:
-        newly = newly & (deadline >= F.lit(before))
-    partials = read_outputs(spark, root, "partials", partial_schema).where(F.col("batch") <= batch_id)
-    closed = partials.where(newly).groupBy(*keys).agg(total)
-    publish_batch_output(closed, root, "closed", batch_id)
+        changed = partials.where((F.col("batch") == batch_id) | (deadline >= F.lit(before))).select("window_start").distinct()
+        partials = partials.join(changed, "window_start", "left_semi")
+    publish_batch_output(partials.groupBy(*keys).agg(total), root, "closed", batch_id)
+
+
+def _latest_closed(spark: SparkSession, root: str, schema: str, keys: list[str], total: str) -> DataFrame:
+    """Newest version of every closed window. A later version of a window has all keys of the earlier ones."""
+    closed = read_outputs(spark, root, "closed", schema)
+    return closed.groupBy(*keys).agg(F.max_by(total, "batch").alias(total))
 
 
 def streaming_hourly_histogram(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -47,7 +54,8 @@ def streaming_hourly_histogram(spark: SparkSession, tables_dir: str, root: str |
     A row counts in its UTC hour window if ``ingested_at <= window end +
     lateness``; later rows are counted per window in ``root/late``. Each
     batch stores its partial histograms in ``root/partials``; windows whose
-    deadline the stream has passed are emitted once in ``root/closed``.
+    deadline the stream has passed are emitted in ``root/closed``, and again
+    when a later batch has on-time rows for them (see :func:`closed_hourly_histogram`).
     Returns the histogram over everything processed so far.
     """
     root = root or new_run_dir(spark, "hourly_histogram")
@@ -75,6 +83,11 @@ def streaming_hourly_histogram(spark: SparkSession, tables_dir: str, root: str |
     return merge_histograms(partials, by=("window_start",))
 
 
+def closed_hourly_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Side output of :func:`streaming_hourly_histogram`: the newest histogram of every closed window."""
+    return _latest_closed(spark, root, HOURLY_PARTIAL_SCHEMA, ["window_start", "channel", "intensity"], "n_pixels")
+
+
 def hourly_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Side output of :func:`streaming_hourly_histogram`: dropped late rows per window."""
     late = read_outputs(spark, root, "late", LATE_SCHEMA)
@@ -94,9 +107,10 @@ def streaming_edge_changes_windowed(spark: SparkSession, tables_dir: str, root:
     An event counts in its UTC day if ``arrived_at <= day end + lateness``;
     later events go to ``root/late`` in full. Each event counts once, however
     often and in whatever order it is delivered: batches store event ids, which
-    are counted without copies on reading. Closed days are emitted once in
-    ``root/closed``. Returns ``(window_start, op, n_events)`` over everything
-    processed so far.
+    are counted without copies on reading. Closed days are emitted in
+    ``root/closed``, and again when a later batch has on-time events for them
+    (see :func:`closed_edge_changes`). Returns ``(window_start, op, n_events)``
+    over everything processed so far.
     """
     root = root or new_run_dir(spark, "edge_changes_daily")
     span_us = (86400 + lateness_seconds) * 1_000_000
@@ -123,6 +137,11 @@ def streaming_edge_changes_windowed(spark: SparkSession, tables_dir: str, root:
     return partials.groupBy("window_start", "op").agg(F.count_distinct("event_id").alias("n_events"))
 
 
+def closed_edge_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Side output of :func:`streaming_edge_changes_windowed`: the newest counts of every closed day."""
+    return _latest_closed(spark, root, CLOSED_EDGE_SCHEMA, ["window_start", "op"], "n_events")
+
+
 def late_edge_events(spark: SparkSession, root: str) -> DataFrame:
     """Side output of :func:`streaming_edge_changes_windowed`: the events that came too late to count, once each."""
     return read_outputs(spark, root, "late", LATE_EDGE_SCHEMA).drop("batch").dropDuplicates(["event_id"])

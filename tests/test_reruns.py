@@ -3,13 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from huegraph.plans import graphs, histograms, reports
 from huegraph.sources import storage
 from huegraph.sources.parsing import read_pixels_text
 from huegraph.streaming import jobs as stream_jobs
 
-from .conftest import assert_same, oracle
+from .conftest import assert_same, oracle, rows_of
 
 
 @pytest.fixture()
@@ -33,6 +34,25 @@ def test_edge_stream_counts_events_in_any_order(spark, data_dir, newest_first):
     late = stream_jobs.late_edge_events(spark, f"{folder}/daily").count()
     events = spark.read.parquet(f"{tables}/edge_log.parquet").select("event_id").distinct().count()
     assert late > 0 and late + sum(r.n_events for r in daily.collect()) == events
+    newest = spark.read.parquet(f"{tables}/edge_log.parquet").agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+    ended = daily.where(F.unix_micros("window_start") + F.lit(30 * 3600 * 1_000_000) < newest)
+    assert ended.count() > 0
+    assert_same(stream_jobs.closed_edge_changes(spark, f"{folder}/daily"), rows_of(ended.collect()))
+
+
+def test_hourly_stream_corrects_closed_windows(spark, scratch):
+    """The second file has an on-time row for an hour that the first file closed."""
+    rows = [[("00:10", "00:20", 1), ("09:00", "09:00", 2)], [("00:30", "00:40", 1)]]
+    for i, part in enumerate(rows):
+        made = spark.createDataFrame([(f"2024-01-01 {a}:00", f"2024-01-01 {b}:00", c) for a, b, c in part], "a string, b string, c int")
+        made.select(F.col("a").cast("timestamp").alias("captured_at"), F.col("b").cast("timestamp").alias("ingested_at"),
+                    *[F.col("c").alias(c) for c in ("red", "green", "blue")]).coalesce(1).write.mode("append").parquet(f"{scratch}/pixels.parquet")
+        for name in os.listdir(f"{scratch}/pixels.parquet"):
+            if name.startswith("part-") and os.path.getmtime(f"{scratch}/pixels.parquet/{name}") > 1_700_000_009:
+                os.utime(f"{scratch}/pixels.parquet/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    stream_jobs.streaming_hourly_histogram(spark, scratch, root=f"{scratch}/hourly", max_files_per_trigger=1)
+    closed = stream_jobs.closed_hourly_histogram(spark, f"{scratch}/hourly").collect()
+    assert sorted((r.channel, r.intensity, r.n_pixels) for r in closed) == [(1, 1, 2), (2, 1, 2), (3, 1, 2)]
 
 
 def test_edge_log_applied_in_any_order(spark, data_dir, newest_first):
