@@ -169,32 +169,60 @@ def links(sets: DataFrame, percent: int) -> DataFrame:
     return stars.unionByName(_compared(pairs, sets).where(similar).select("a", "b"))
 
 
+def _sketched(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
+    """A stored ``(id, text_hash, row, sketch fields)`` for every row of ``docs``; ``row`` is a number of its own."""
+    made = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), sketch(F.col(text_col), width).alias("sketch"))
+    return cut_lineage(made.select("id", "text_hash", F.monotonically_increasing_id().alias("row"), "sketch.*"))
+
+
+def _grouped(docs: DataFrame, sketches: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``sketches`` with ``first``, the ``(id, text_hash, row)`` that stands for the row's group; null for a row that is alone.
+
+    Sets are told apart by the number of one of their rows, since an id can have several texts.
+    """
+    classes = cut_lineage(sketches.where("id is not null and n_shingles > 0").groupBy("key_1", "key_2")
+                          .agg(F.min(F.struct("id", "text_hash", "row")).alias("first"), F.first("bands").alias("bands"))
+                          .withColumn("id", F.col("first.row")))
+    wanted = cut_lineage(classes.join(_candidates(classes), "id", "left_semi")
+                         .select("id", F.col("first.id").alias("of_id"), F.col("first.text_hash").alias("of_hash")))
+    texts = (docs.select(F.col(id_col).alias("of_id"), F.xxhash64(text_col).alias("of_hash"), F.col(text_col).alias("text"))
+             .join(wanted, ["of_id", "of_hash"]).groupBy("of_id", "of_hash", "id").agg(F.first("text").alias("text")))
+    sets = cut_lineage(texts.select("id", _full_set(F.col("text"), width).alias("shingles")))
+    groups = cut_lineage(classes.select("id", "key_1", "key_2", "first")
+                         .join(connected_components(classes.select("id"), cut_lineage(links(sets, percent))), "id"))
+    firsts = cut_lineage(groups.groupBy("component").agg(F.min("first").alias("first")))
+    named = cut_lineage(groups.select("key_1", "key_2", "component").join(firsts, "component").drop("component"))
+    return (sketches.drop("bands").join(named, ["key_1", "key_2"], "left")
+            .withColumn("first", F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("first"))))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     ``component_id`` is the smallest id of the row's group and ``kept`` marks
-    that one document. Sets hold shingles of ``width`` words; links need a
+    one row with that id. Sets hold shingles of ``width`` words; links need a
     similarity of ``percent`` per cent. A text without words is linked with
-    nothing. Rows that repeat an id are one document and share its fate. A
+    nothing. Rows that repeat an id are judged each by its own text. A
     row without an id can't be named as a member: it is alone and kept.
     Other columns are ignored.
     """
-    sketches = cut_lineage(docs.select(F.col(id_col).alias("id"), sketch(F.col(text_col), width).alias("sketch"))
-                           .select("id", "sketch.*"))
-    classes = cut_lineage(sketches.where("id is not null and n_shingles > 0").groupBy("key_1", "key_2")
-                          .agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
-    wanted = cut_lineage(_candidates(classes))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
-    sets = cut_lineage(texts.select("id", _full_set(F.col("text"), width).alias("shingles")).where("size(shingles) > 0"))
-    groups = connected_components(classes.select("id"), cut_lineage(links(sets, percent)))
-    named = cut_lineage(classes.select("key_1", "key_2", "id").join(groups, "id").select("key_1", "key_2", "component"))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return (sketches.drop("bands").join(named, ["key_1", "key_2"], "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.when(F.col("n_shingles") > 0, component).otherwise(F.col("id")).alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
+    grouped = _grouped(docs, _sketched(docs, width, id_col, text_col), width, percent, id_col, text_col)
+    return grouped.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("first.id", "id").alias("component_id"),
+                          F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; all columns stay."""
-    dropped = near_duplicate_groups(docs, width, percent, id_col, text_col).where("not kept").select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each group, one with the smallest id; all columns stay."""
+    grouped = _grouped(docs, _sketched(docs, width, id_col, text_col), width, percent, id_col, text_col)
+    is_first = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    others = cut_lineage(grouped.where(F.col("row") != F.col("first.row"))
+                         .groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(F.max(is_first).alias("repeated")))
+    found = (docs[id_col] == others["of_id"]) & (F.xxhash64(docs[text_col]) == others["of_hash"])
+    kept = docs.join(others, found, "left_anti")
+    repeated = others.where("repeated")
+    if repeated.isEmpty():
+        return kept
+    # The group's own row is there several times, so one of its copies stays.
+    found = (docs[id_col] == repeated["of_id"]) & (F.xxhash64(docs[text_col]) == repeated["of_hash"])
+    copies = docs.join(repeated, found).select("of_id", "of_hash", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return kept.unionByName(copies.groupBy("of_id", "of_hash").agg(F.first("row").alias("row")).select("row.*"))

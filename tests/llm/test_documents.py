@@ -92,6 +92,20 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_are_judged_by_their_texts(spark):
+    rng = random.Random(3)
+    shared, alone, twice = (" ".join(words(rng, 100)) for _ in range(3))
+    rows = [(1, shared), (2, shared + " end"), (2, alone), (3, twice), (3, twice), (3, twice + " end"), (4, ""), (4, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    found = sorted((r.doc_id, r.text) for r in kept.collect())
+    assert kept.columns == docs.columns and len(found) == 5
+    assert [r for r in found if r[0] != 3] == [(1, shared), (2, alone), (4, ""), (4, "")]
+    assert [r[1] in (twice, twice + " end") for r in found if r[0] == 3] == [True]
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert len(groups) == len(rows) and sum(r.kept for r in groups) == 5
+
+
 def test_passages_are_found_and_clean_documents_left(spark):
     rng = random.Random(9)
     items = {i: words(rng, rng.randint(12, 50)) for i in range(30)}
