@@ -82,9 +82,6 @@ def _lexical(urls: DataFrame) -> DataFrame:
 class UrlClassifier:
     """Trees over lexical features and over how often each suffix and first path segment was blocked in training."""
 
-    #: Suffixes and first segments with statistics of their own; the others share the overall figures.
-    MOST_KEYS = 1000
-
     def __init__(self, model: PipelineModel | None, suffixes: DataFrame, segments: DataFrame, blocked: float):
         self.model, self.suffixes, self.segments, self.blocked = model, suffixes, segments, blocked
 
@@ -94,18 +91,20 @@ class UrlClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, most_rows: int = 20_000) -> UrlClassifier:
-        """Fit on ``(url, host, path, blocked)``, at most ``most_rows`` of them chosen by a hash of the URL.
+        """Fit on ``(url, host, path, blocked)``.
 
-        The blocked share of a suffix is drawn towards the overall share as if
-        by ten more URLs. With labels of one kind only, that kind is the answer.
+        Suffixes and first segments are counted over all URLs; the trees see
+        at most ``most_rows``, chosen by a hash of the URL. The blocked share
+        of a suffix is drawn towards the overall share as if by ten more URLs.
+        With labels of one kind only, that kind is the answer.
         """
-        rows = cut_lineage(cls._keys(labelled.select("url", "host", "path", F.col("blocked").cast("double").alias("blocked"))
-                                     .orderBy(F.xxhash64("url"), "url").limit(most_rows)))
-        n, blocked = rows.agg(F.count("blocked"), F.coalesce(F.avg("blocked"), F.lit(0.0))).first()
+        labelled = labelled.select("url", "host", "path", F.col("blocked").cast("double").alias("blocked"))
+        rows = cut_lineage(cls._keys(labelled.orderBy(F.xxhash64("url"), "url").limit(most_rows)))
+        counts = cut_lineage(cls._keys(labelled).groupBy("suffix", "segment").agg(F.count("blocked").alias("n"), F.sum("blocked").alias("b")))
+        blocked = counts.agg(F.coalesce(F.sum("b") / F.sum("n"), F.lit(0.0))).first()[0]
 
         def shares(key: str) -> DataFrame:
-            return cut_lineage(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("b"))
-                               .orderBy(F.desc("n"), key).limit(cls.MOST_KEYS)
+            return cut_lineage(counts.groupBy(key).agg(F.sum("n").alias("n"), F.coalesce(F.sum("b"), F.lit(0.0)).alias("b"))
                                .select(key, F.log1p("n").alias(f"{key}_seen"), ((F.col("b") + 10 * blocked) / (F.col("n") + 10)).alias(f"{key}_blocked")))
 
         self = cls(None, shares("suffix"), shares("segment"), blocked)
@@ -118,9 +117,9 @@ class UrlClassifier:
         return self
 
     def _features(self, urls: DataFrame) -> DataFrame:
-        """Add all features. The statistics hold MOST_KEYS rows at most, so every task gets them whole."""
+        """Add all features. Keys that no labelled URL has get the overall share."""
         for key, shares in (("suffix", self.suffixes), ("segment", self.segments)):
-            urls = urls.join(F.broadcast(shares), key, "left").fillna({f"{key}_seen": 0.0, f"{key}_blocked": self.blocked})
+            urls = urls.join(shares, key, "left").fillna({f"{key}_seen": 0.0, f"{key}_blocked": self.blocked})
         return _lexical(urls)
 
     def judge(self, urls: DataFrame) -> DataFrame:

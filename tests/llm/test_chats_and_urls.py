@@ -43,3 +43,13 @@ def test_trees_judge_urls_they_were_not_fitted_on(spark):
     data = url_filter.with_host_and_path(spark.createDataFrame(good + bad, "url string, blocked int"))
     judged = url_filter.UrlClassifier.fit(data.where("pmod(hash(url), 2) = 0")).judge(data.where("pmod(hash(url), 2) = 1")).collect()
     assert sum((r.judged == "block") == r.blocked for r in judged) >= 0.97 * len(judged)
+
+
+def test_every_suffix_and_segment_has_its_own_share(spark):
+    # Made-up labels: 1,500 suffixes with two URLs each, blocked for every other suffix.
+    rows = [(f"http://a.s{i}/{k}", i % 2) for i in range(1500) for k in "xy"]
+    data = url_filter.with_host_and_path(spark.createDataFrame(rows, "url string, blocked int"))
+    fitted = url_filter.UrlClassifier.fit(data, most_rows=100)
+    found = {r.suffix: round(r.suffix_blocked, 6) for r in fitted.suffixes.collect()}
+    assert found == {f"s{i}": round((2 * (i % 2) + 5) / 12, 6) for i in range(1500)}
+    assert fitted.segments.count() == 3000
