@@ -7,13 +7,14 @@ the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huegraph.llm import (byte_bpe, chat_snapshots, decontamination, near_duplicates, quality_rules, sharding,
-                          site_quality, token_counts, training_order, url_filter)
+from huegraph.llm import (byte_bpe, chat_snapshots, decontamination, lattice, lm_scoring, near_duplicates, quality_rules, sharding,
+                          site_quality, token_counts, training_order, url_filter, vector_codes)
 from huegraph.session import cut_lineage, new_run_dir
 
 BYTE_VOCABULARY, WORD_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
@@ -102,3 +103,20 @@ def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 204
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: sets of three-word shingles, similarity of 0.85 or more."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    pieces = lattice.read_pieces(tokenizer_file(WORD_TOKENIZER))
+    scored = lm_scoring.score_documents(_table(spark, tables_dir, "documents"), F.coalesce(~held_out, F.lit(True)), pieces, "lang")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with what the code loses, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    # Two hex digits for each part.
+    return vector_codes.add_label_errors(coded).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
