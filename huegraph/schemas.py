@@ -65,6 +65,17 @@ EDGE_LOG = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+RESHOOTS = T.StructType([
+    T.StructField("image_id", T.LongType()),
+    T.StructField("captured_at", T.TimestampType()),
+    T.StructField("row_no", T.IntegerType()),
+    T.StructField("col_no", T.IntegerType()),
+    T.StructField("red", T.IntegerType()),
+    T.StructField("green", T.IntegerType()),
+    T.StructField("blue", T.IntegerType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
 TABLES = {
     "images": IMAGES,
     "pixels": PIXELS,
@@ -73,6 +84,7 @@ TABLES = {
     "adjacency": ADJACENCY,
     "adjacency_lines": ADJACENCY_LINES,
     "edge_log": EDGE_LOG,
+    "reshoots": RESHOOTS,
 }
 
 HISTOGRAM = T.StructType([
