@@ -11,6 +11,7 @@ Texts are encoded whole. A null text is an empty text: no ids, no bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import uuid
 from array import array
@@ -160,7 +161,7 @@ def vocabulary_encoder(vocabulary: Vocabulary) -> SegmentEncoder:
                 ids.extend(marks[piece.encode()])
         return ids
 
-    encoder = SegmentEncoder(encode, remembered=300_000)
+    encoder = SegmentEncoder(encode, remembered=200_000)
     return encoder
 
 
@@ -190,3 +191,30 @@ def decode_column(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> C
                          for row in rows], pa.binary())
 
     return decode.asNondeterministic()(ids)
+
+
+def digest_column(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
+    """``struct(n_tokens, ids_sha256, decoded_sha256)`` of a text that is encoded and decoded again.
+
+    The digests are those of the decimal ids joined by commas and of the decoded bytes. Both
+    directions run in one worker and only digests leave it, which takes far less memory than columns of ids and bytes.
+    """
+    shipped, key = spark.sparkContext.broadcast((vocabulary, TokenBytes(vocabulary.tokens, vocabulary.ids))), uuid.uuid4().hex
+
+    def tools():
+        vocabulary, token_bytes = shipped.value
+        return vocabulary_encoder(vocabulary), token_bytes, list(map(str, vocabulary.own_id))
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digest(texts: pa.Array) -> pa.Array:
+        encoder, token_bytes, names = once_per_worker(key, tools)
+        counts, of_ids, of_bytes = [], [], []
+        for text in texts:
+            ids = np.frombuffer(encoder.encode(text.as_py() or ""), np.int32)
+            counts.append(len(ids))
+            of_ids.append(hashlib.sha256(",".join(map(names.__getitem__, ids.tolist())).encode()).hexdigest())
+            of_bytes.append(hashlib.sha256(token_bytes.decode(ids)).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest.asNondeterministic()(text)

@@ -61,12 +61,8 @@ def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id``, number of ids, SHA-256 of the ids written with commas, SHA-256 of the decoded bytes."""
-    spark, vocabulary = docs.sparkSession, byte_bpe.Vocabulary.read(vocabulary_path)
-    encoded = docs.select("doc_id", byte_bpe.encode_column(spark, F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decode_column(spark, F.col("ids"), vocabulary))
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = byte_bpe.digest_column(docs.sparkSession, F.col("text"), byte_bpe.Vocabulary.read(vocabulary_path))
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def conversation_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

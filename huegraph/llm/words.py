@@ -10,7 +10,8 @@ import xxhash
 
 from huegraph.llm.merging import Memo
 
-_word_codes = Memo(xxhash.xxh3_64_intdigest)
+# Workers stay alive after their last text, so what they remember is kept small.
+_word_codes = Memo(xxhash.xxh3_64_intdigest, 50_000)
 
 
 def word_codes(text: bytes) -> np.ndarray:
