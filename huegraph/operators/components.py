@@ -20,7 +20,6 @@ searched level by level with Spark joins.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +111,10 @@ def _bfs_bucket_function():
     """The per-bucket search, built inside a factory so that Spark ships it by value.
 
     A nested function is serialised with its code, so executors can run it
-    without the ``huegraph`` package being installed on them.
+    without the ``huegraph`` package being installed on them. Tasks that
+    import this module for other functions don't load pandas.
     """
+    import pandas as pd
 
     def bfs_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         """Breadth-first hop counts from each component's smallest id, for all components in ``rows``.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from huegraph.operators import bridges
 from huegraph.operators import components as C
 from huegraph.operators import graph as G
 from huegraph.operators import propagation as P
@@ -358,6 +359,12 @@ def component_size_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     return C.component_sizes(labels).groupBy("n_vertices").agg(F.count(F.lit(1)).alias("n_components"))
 
 
+def critical_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges whose loss would split a component, and how many vertices each would cut off."""
+    labels, pairs = _components(_adj(spark, tables_dir))
+    return bridges.critical_edges(pairs, labels)
+
+
 def hop_distance_to_component_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels, pairs = _components(_adj(spark, tables_dir))
     return C.hop_distances(labels, pairs)

@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huegraph.functions.columns import utc_date
 from huegraph.operators import components as C
 from huegraph.operators import edge_log as E
+from huegraph.operators import growth
 from huegraph.operators import graph as G
 from huegraph.operators import histogram as H
 from huegraph.operators import pixels as PX
 from huegraph.operators import site_reports as S
-from huegraph.session import new_run_dir
+from huegraph.session import cut_lineage, new_run_dir
 from huegraph.sources import storage
 from huegraph.sources.tables import read_adjacency, read_edge_log, read_images, read_pixels, read_site_histograms
 
@@ -249,7 +251,7 @@ class EdgeLogApplier:
             self._publish(E.base_registers(G.undirected_edges(adjacency)), G.all_vertices(adjacency), "")
             current = self._current()
         # Events may be loaded after later ones, so all are merged again; merging one twice changes nothing.
-        folder, _ = current
+        folder, mark = current
         events = E.normalise_events(edge_log)
         if until is not None:
             events = events.where(F.col("arrived_at") <= F.lit(until))
@@ -260,7 +262,7 @@ class EdgeLogApplier:
         registers = E.merge_registers(stored, E.last_events(E.pair_events(events)))
         vertices = (self.spark.read.parquet(f"{folder}/vertices")
                     .unionByName(E.event_endpoints(events)).distinct())
-        self._publish(registers, vertices, str(batch_mark))
+        self._publish(registers, vertices, str(max(batch_mark, int(mark or batch_mark))))
         return self.adjacency()
 
 
@@ -281,6 +283,22 @@ def current_connected_components(spark: SparkSession, tables_dir: str, max_round
     return C.connected_components(vertices, present, max_rounds)
 
 
+def component_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components at the end of each day of the edge log, and how many of the day before each one continues or joins."""
+    adj = read_adjacency(spark, tables_dir)
+    events = cut_lineage(E.normalise_events(read_edge_log(spark, tables_dir)).withColumn("date", utc_date(F.col("event_time"))))
+    dates = [row.date for row in events.where("date is not null").select("date").distinct().orderBy("date").collect()]
+    days = spark.createDataFrame(list(enumerate(dates, 1)), "day int, date date")  # day 0 is the adjacency table as it stands
+    dated = cut_lineage(events.join(F.broadcast(days), "date"))  # one short row for each date
+    pair_days = E.pair_events(dated).join(dated.select("event_id", "day"), "event_id")
+    periods = growth.presence(G.undirected_edges(adj), pair_days, len(dates) + 1)
+    ends = dated.select(F.explode(F.array("src", "dst")).alias("id"), F.col("day").alias("first_day")).where("id is not null")
+    vertices = (G.all_vertices(adj).select("id", F.lit(0).alias("first_day")).unionByName(ends)
+                .groupBy("id").agg(F.min("first_day").alias("first_day")))
+    grown = growth.component_growth(vertices, periods, len(dates) + 1)
+    return grown.join(F.broadcast(days), "day").select(F.col("date").alias("day"), "component", "n_vertices", "n_merged")
+
+
 def late_pixel_rows_by_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PX.late_rows_by_image(read_pixels(spark, tables_dir))
 

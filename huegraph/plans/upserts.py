@@ -3,22 +3,26 @@
 Batches are the pixel rows ingested on one UTC day (numbered as days since 1970-01-01), applied oldest first.
 The store keeps two things under its root:
 
-* ``positions/day=<d>``: the current row of every position seen in batch d
-  (append-only; one folder per batch, published all-or-nothing);
+* ``positions/<run>``: the rows that became current in one batch
+  (append-only; one folder per applied batch);
 * ``hist``: a versioned table of ``(image_id, channel, intensity,
-  n_pixels)``; its pointer records the last applied day.
-
-Applying batch d looks up the earlier current rows of just the positions the
-batch touches, turns the change into a histogram delta (-1 for each replaced
-value, +1 for each new one), adds it to the previous version and publishes
-the result as a new version. Days only grow, so a batch's rows are always
-newer than what they replace. A day at or before the recorded one is
-skipped, so re-applying a batch changes nothing, and a stopped run resumes
-at the first unapplied day.
+  n_pixels)``; its pointer names the position folders it was counted from
+  and how many rows each applied day had.
+
+Applying a batch looks up the stored rows of just the positions the batch
+touches. Rows received later than the stored one replace it: the change becomes a histogram delta (-1
+for each replaced value, +1 for each new one), which is added to the previous
+version. A batch can therefore be applied again, whole or with more rows, in any
+order: only rows that are news change the table. A stopped run leaves no trace, since
+its folder is not named in the pointer. A later run applies the days that are new or
+have another number of rows than when they were applied.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,54 +42,58 @@ class ImageHistogramStore:
         self.root = root.rstrip("/")
         self.hist = storage.VersionedTable(spark, f"{self.root}/hist")
 
-    def last_applied_day(self) -> int | None:
+    def _applied(self) -> dict:
         meta = self.hist.current_meta()
-        return int(meta) if meta else None
+        return json.loads(meta) if meta else {"days": {}, "positions": []}
 
-    def _positions_path(self, day: int) -> str:
-        return f"{self.root}/positions/day={day}"
+    def applied_days(self) -> dict[int, int]:
+        """Number of rows of each day when it was last applied."""
+        return {int(day): n for day, n in self._applied()["days"].items()}
 
-    def _earlier_positions(self, day: int) -> DataFrame | None:
-        days = [int(n.split("=")[1]) for n in storage.list_names(self.spark, f"{self.root}/positions")
-                if n.startswith("day=") and "." not in n]
-        days = [d for d in days if d < day]
-        if not days:
-            return None
-        return (self.spark.read.schema(POSITION_SCHEMA + ", day int").parquet(f"{self.root}/positions")
-                .where(F.col("day") < day).drop("day"))
+    def last_applied_day(self) -> int | None:
+        return max(self.applied_days(), default=None)
 
     def table(self) -> DataFrame:
         current = self.hist.read(HIST_SCHEMA)
         return current if current is not None else self.spark.createDataFrame([], HIST_SCHEMA)
 
-    def apply_batch(self, rows: DataFrame, day: int) -> bool:
-        """Merge one day's pixel rows; returns False if the day was already applied."""
-        last = self.last_applied_day()
-        if last is not None and day <= last:
+    def apply_batch(self, rows: DataFrame, day: int, n_rows: int | None = None) -> bool:
+        """Merge pixel rows ingested on ``day``, whose number is recorded as ``n_rows``; returns False if none of them was news."""
+        applied = self._applied()
+        columns = ["image_id", "row_no", "col_no", "red", "green", "blue", "ingested_at"]
+        batch = current_pixels(rows).select(*columns)
+        name = f"positions/{uuid.uuid4().hex[:12]}"
+        folders = [f"{self.root}/{folder}" for folder in applied["positions"]]
+        stored = self.spark.read.schema(POSITION_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], POSITION_SCHEMA)
+        touched = current_pixels(stored.join(batch.select(*POSITION), list(POSITION), "left_semi")).select(
+            *POSITION, F.struct("red", "green", "blue", "ingested_at").alias("old"))
+        news = batch.join(touched, list(POSITION), "left").where("old is null or ingested_at > old.ingested_at")
+        storage.publish_parquet(news, f"{self.root}/{name}")
+        news = self.spark.read.parquet(f"{self.root}/{name}")
+        changed = not news.isEmpty()
+        if not changed and applied["days"].get(str(day), -1) == n_rows:
             return False
-        path = self._positions_path(day)
-        if not storage.exists(self.spark, path):
-            latest = current_pixels(rows).select("image_id", "row_no", "col_no", "red", "green", "blue",
-                                                 "ingested_at")
-            storage.publish_parquet(latest, path)
-        batch = self.spark.read.schema(POSITION_SCHEMA).parquet(path)
-        earlier = self._earlier_positions(day)
-        added = unpivot_channels(batch, keep=("image_id",)).withColumn("d", F.lit(1))
-        delta = added
-        if earlier is not None:
-            replaced = current_pixels(earlier.join(batch.select(*POSITION), list(POSITION), "left_semi"))
-            delta = delta.unionByName(unpivot_channels(replaced, keep=("image_id",)).withColumn("d", F.lit(-1)))
-        delta = (delta.where(F.col("intensity").isNotNull())
+        replaced = news.where("old is not null").select("image_id", "old.*")
+        delta = (unpivot_channels(news, keep=("image_id",)).withColumn("d", F.lit(1))
+                 .unionByName(unpivot_channels(replaced, keep=("image_id",)).withColumn("d", F.lit(-1)))
+                 .where(F.col("intensity").isNotNull())
                  .groupBy("image_id", "channel", "intensity").agg(F.sum("d").cast("bigint").alias("n_pixels")))
         merged = merge_histograms(self.table().unionByName(delta), by=("image_id",)).where(F.col("n_pixels") > 0)
-        self.hist.commit(merged, day, meta=str(day))
-        return True
+        applied["days"][str(day)] = n_rows
+        applied["positions"].append(name)
+        self.hist.commit(merged, (self.hist.current_version() or 0) + 1, json.dumps(applied))
+        return changed
 
 
 def ingest_days(pixels: DataFrame) -> list[int]:
-    """The UTC ingest days present, as days since 1970-01-01, ascending (one small aggregate)."""
-    days = pixels.select(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int").alias("d")).distinct()
-    return sorted(r.d for r in days.collect())
+    """The UTC ingest days present, as days since 1970-01-01, ascending."""
+    return list(rows_by_ingest_day(pixels))
+
+
+def rows_by_ingest_day(pixels: DataFrame) -> dict[int, int]:
+    """Number of rows of each UTC ingest day, as days since 1970-01-01, ascending (one small aggregate)."""
+    day = F.floor(F.unix_seconds("ingested_at") / 86400).cast("int").alias("day")
+    return dict(sorted((row.day, row["count"]) for row in pixels.where("ingested_at is not null").groupBy(day).count().collect()))
 
 
 def rows_ingested_on(pixels: DataFrame, day: int) -> DataFrame:
@@ -96,11 +104,13 @@ def rows_ingested_on(pixels: DataFrame, day: int) -> DataFrame:
 
 
 def upsert_image_histograms(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Apply every ingest day of ``pixels`` to the store at ``root`` in order; returns the stored table."""
+    """Apply the ingest days of ``pixels`` that the store at ``root`` lacks, oldest first; returns the stored table."""
     store = ImageHistogramStore(spark, root or new_run_dir(spark, "image_histogram_store"))
     pixels = read_pixels(spark, tables_dir)
-    for day in ingest_days(pixels):
-        store.apply_batch(rows_ingested_on(pixels, day), day)
+    applied = store.applied_days()
+    for day, n_rows in rows_by_ingest_day(pixels).items():
+        if applied.get(day) != n_rows:
+            store.apply_batch(rows_ingested_on(pixels, day), day, n_rows)
     return store.table()
 
 

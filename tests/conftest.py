@@ -11,7 +11,7 @@ import pytest
 
 from huegraph.session import build_session
 
-TABLES = ["images", "pixels", "pixel_lines", "site_histograms", "adjacency", "adjacency_lines", "edge_log"]
+TABLES = ["images", "pixels", "pixel_lines", "site_histograms", "adjacency", "adjacency_lines", "edge_log", "reshoots"]
 
 
 @pytest.fixture(scope="session")

@@ -10,12 +10,14 @@ import os
 
 import pytest
 
-from huegraph.plans import graphs, histograms, reports, text_jobs, upserts
+from huegraph.plans import exposure_jobs, graphs, histograms, reports, text_jobs, upserts
 from huegraph.streaming import jobs as stream_jobs
 
 from .conftest import assert_same, oracle
 
 CASES = [
+    (exposure_jobs.image_histogram_drift, exposure_jobs.IMAGE_HISTOGRAM_DRIFT_SQL),
+    (exposure_jobs.correct_exposure_drift, exposure_jobs.CORRECT_EXPOSURE_DRIFT_SQL),
     (histograms.color_histogram, histograms.COLOR_HISTOGRAM_SQL),
     (histograms.color_histogram_two_phase, histograms.COLOR_HISTOGRAM_SQL),
     (histograms.color_histogram_by_channel, histograms.COLOR_HISTOGRAM_SQL),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -54,6 +56,30 @@ def test_upsert_store_ignores_reapplied_batches(spark, data_dir, scratch):
     assert_same(resumed, oracle(tables, upserts.UPSERT_IMAGE_HISTOGRAMS_SQL))
 
 
+def test_image_histogram_store_merges_batches_by_arrival(spark, scratch):
+    schema = "image_id long, row_no int, col_no int, red int, green int, blue int, captured_at timestamp, ingested_at timestamp"
+    at = lambda day, second: datetime(2026, 1, day, 0, 0, second)
+    rows = [(1, 0, k, k, 7, None, at(1, 0), at(1, k)) for k in range(10)] + [(1, 0, 0, 99, 7, 7, at(1, 0), at(2, 0)), (2, 0, 0, 5, 5, 5, at(1, 0), at(2, 1))]
+
+    def load(chosen):
+        folder = tempfile.mkdtemp(dir=scratch)
+        spark.createDataFrame(chosen, schema).write.parquet(f"{folder}/pixels.parquet")
+        return folder
+
+    def stored(chosen, root=f"{scratch}/store"):
+        return sorted(tuple(r) for r in upserts.upsert_image_histograms(spark, load(chosen), root).collect())
+
+    stored(rows[:3])
+    whole = stored(rows[:10])
+    assert sum(n for *_, n in whole) == 20  # the first day came in two parts and counts fully
+    after = stored(rows)
+    assert (1, 1, 0, 1) not in after and (1, 1, 99, 1) in after and (1, 2, 7, 10) in after
+    assert stored(rows) == after == stored(rows, f"{scratch}/other")
+    store = upserts.ImageHistogramStore(spark, f"{scratch}/store")
+    store.apply_batch(spark.createDataFrame(rows[:10], schema), 20454, 10)  # an older day once more
+    assert sorted(tuple(r) for r in store.table().collect()) == after
+
+
 def _split_by_day(spark, tables, name, column, out):
     """Copy one table into files holding consecutive UTC days of ``column``, delivered in that order.
 
