@@ -161,7 +161,7 @@ def vocabulary_encoder(vocabulary: Vocabulary) -> SegmentEncoder:
                 ids.extend(marks[piece.encode()])
         return ids
 
-    encoder = SegmentEncoder(encode, remembered=200_000)
+    encoder = SegmentEncoder(encode, remembered=500_000)
     return encoder
 
 
