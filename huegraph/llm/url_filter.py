@@ -35,7 +35,7 @@ def with_host_and_path(pages: DataFrame, url_col: str = "url") -> DataFrame:
 def fitting_rule(rules: list[tuple[str, str]]) -> Column:
     """The longest of ``rules`` that fits ``host`` and ``path``, as ``struct(rule, verdict)``; else null.
 
-    A rule is a verdict and ``host/path``. Equally long rules are tried in the order given.
+    A rule is a verdict and ``host/path``. Of equally long rules the last one given decides.
     """
     fitting = F.lit(None)
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
@@ -136,11 +136,14 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFr
 
     ``labelled`` has ``url`` and ``blocked`` (0 or 1). Without it the URLs of
     ``pages`` that a rule decides serve as labelled examples for the others.
+    Columns of ``pages`` with one of the four names are replaced.
     """
-    ruled = with_host_and_path(pages).withColumn("_fit", fitting_rule(rules))
+    rows = pages.select("url", F.struct(*[pages[c] for c in pages.columns]).alias("page"))
+    ruled = with_host_and_path(rows).withColumn("fit", fitting_rule(rules))
     if labelled is None:
-        examples = ruled.where("_fit is not null").select("url", "host", "path", (F.col("_fit.verdict") == BLOCK).cast("int").alias("blocked"))
+        examples = ruled.where("fit is not null").select("url", "host", "path", (F.col("fit.verdict") == BLOCK).cast("int").alias("blocked"))
     else:
         examples = with_host_and_path(labelled)
     judged = UrlClassifier.fit(examples).judge(ruled)
-    return judged.withColumns({"rule": F.col("_fit.rule"), "verdict": F.coalesce("_fit.verdict", "judged")}).drop("_fit", "judged")
+    added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", "judged")}
+    return judged.select(*[F.col("page")[c].alias(c) for c in pages.columns if c not in added], *[v.alias(k) for k, v in added.items()])

@@ -28,10 +28,10 @@ def test_longest_fitting_rule_decides(spark):
     urls = {"http://WWW.A.org/x/12?q=1": ("www.a.org", "/x/12", "a.org/x/1", "block"), "https://a.org/x/2#t": ("a.org", "/x/2", "a.org/x/", "block"),
             "ftp://ba.org/x/1": ("ba.org", "/x/1", "org/", "allow"), "http://a.org": ("a.org", "", None, None), "http://a.org?x/": ("a.org", "", None, None),
             "a.org/x/": ("", "", None, None), None: ("", "", None, None), "": ("", "", None, None)}
-    pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, host string, segment string")
+    pages = spark.createDataFrame([(i, u, "x", "y", "z") for i, u in enumerate(urls)], "page_id long, url string, host string, segment string, judged string")
     found = url_filter.filter_urls(pages, RULES).orderBy("page_id").collect()
     for row, (host, path, rule, verdict) in zip(found, urls.values(), strict=True):
-        assert (row.host, row.path, row.rule) == (host, path, rule)
+        assert (row.host, row.path, row.rule, row.segment, row.judged) == (host, path, rule, "y", "z")
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
     assert url_filter.filter_urls(pages.limit(0), RULES).count() == 0
 
