@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from huegraph.llm.membership import maybe_among, surely_not_among
 from huegraph.llm.words import mix, shingle_codes, word_codes
 from huegraph.operators.components import connected_components
 from huegraph.session import cut_lineage
@@ -185,7 +186,8 @@ def _grouped(docs: DataFrame, sketches: DataFrame, width: int, percent: int, id_
                           .withColumn("id", F.col("first.row")))
     wanted = cut_lineage(classes.join(_candidates(classes), "id", "left_semi")
                          .select("id", F.col("first.id").alias("of_id"), F.col("first.text_hash").alias("of_hash")))
-    texts = (docs.select(F.col(id_col).alias("of_id"), F.xxhash64(text_col).alias("of_hash"), F.col(text_col).alias("text"))
+    texts = (maybe_among(docs, docs[id_col], wanted, "of_id")
+             .select(F.col(id_col).alias("of_id"), F.xxhash64(text_col).alias("of_hash"), F.col(text_col).alias("text"))
              .join(wanted, ["of_id", "of_hash"]).groupBy("of_id", "of_hash", "id").agg(F.first("text").alias("text")))
     sets = cut_lineage(texts.select("id", _full_set(F.col("text"), width).alias("shingles")))
     groups = cut_lineage(classes.select("id", "key_1", "key_2", "first")
@@ -217,12 +219,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     is_first = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
     others = cut_lineage(grouped.where(F.col("row") != F.col("first.row"))
                          .groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(F.max(is_first).alias("repeated")))
-    found = (docs[id_col] == others["of_id"]) & (F.xxhash64(docs[text_col]) == others["of_hash"])
-    kept = docs.join(others, found, "left_anti")
+    same = lambda of: (docs[id_col] == of["of_id"]) & (F.xxhash64(docs[text_col]) == of["of_hash"])
+    kept = (surely_not_among(docs, docs[id_col], others, "of_id")
+            .unionByName(maybe_among(docs, docs[id_col], others, "of_id").join(others, same(others), "left_anti")))
     repeated = others.where("repeated")
     if repeated.isEmpty():
         return kept
     # The group's own row is there several times, so one of its copies stays.
-    found = (docs[id_col] == repeated["of_id"]) & (F.xxhash64(docs[text_col]) == repeated["of_hash"])
-    copies = docs.join(repeated, found).select("of_id", "of_hash", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return kept.unionByName(copies.groupBy("of_id", "of_hash").agg(F.first("row").alias("row")).select("row.*"))
+    copies = docs.join(repeated, same(repeated)).select(repeated["of_id"].alias("id"), repeated["of_hash"].alias("hash"),
+                                                        F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return kept.unionByName(copies.groupBy("id", "hash").agg(F.first("row").alias("row")).select("row.*"))
