@@ -72,8 +72,7 @@ def conversation_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's posterior quality from its text and the record of its site."""
-    judged = site_quality.judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
-    return judged.select("doc_id", "source", "lang", "log_odds", "prior", "posterior", "kept")
+    return site_quality.judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), ["doc_id", "source", "lang"])
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,20 +131,34 @@ def section_priors(scored: DataFrame, site_col: str, section_col: str, good_shar
     return cut_lineage(sections.select("site", "section", ((F.col("good") + weight * F.col("share")) / (F.col("n") + weight)).alias("prior")))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, site_col: str = "source", section_col: str = "lang",
+def _judged_rows(docs: DataFrame, labels: DataFrame, columns: list[str], site_col: str, section_col: str, text_col: str, id_col: str) -> DataFrame:
+    """``columns`` of every document as ``row``, with ``log_odds``, ``prior`` and ``posterior``."""
+    classifier = TextClassifier.fit(docs, labels, id_col, text_col)
+    scored = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), docs[site_col].alias("site"), docs[section_col].alias("section"),
+                         classifier.log_odds(docs[text_col]).alias("log_odds"))
+    if text_col not in columns:
+        scored = cut_lineage(scored)
+    priors = section_priors(scored, "site", "section", classifier.good_share).withColumnsRenamed({"site": "of_site", "section": "of_section"})
+    joined = scored.join(priors, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")), "left")
+    return joined.withColumn("posterior", 1 / (1 + F.exp(-F.col("log_odds")) * (1 - F.col("prior")) / F.col("prior")))
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None, site_col: str = "source", section_col: str = "lang",
                     text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``log_odds``, ``prior``, ``posterior`` and ``kept`` added, one row each.
+    """``columns`` of ``docs`` (all by default) with ``log_odds``, ``prior``, ``posterior`` and ``kept`` added, one row each.
 
     Documents without a site (or section) form one of their own. Columns of
-    ``docs`` with one of the added names are replaced.
+    ``docs`` with one of the added names are replaced. Scores are needed
+    twice: without the text among ``columns`` they are stored in between, with
+    it they are computed again, which is cheaper than storing all texts. A
+    document labelled twice counts twice in the fit. An empty table stays empty.
     """
-    classifier = TextClassifier.fit(docs, labels, id_col, text_col)
-    scored = docs.withColumn("log_odds", classifier.log_odds(docs[text_col]))
-    priors = section_priors(scored.select(site_col, section_col, "log_odds"), site_col, section_col, classifier.good_share)
-    rows = scored.select(F.struct(*[scored[c] for c in docs.columns]).alias("row"), scored["log_odds"].alias("evidence"),
-                         scored[site_col].alias("site"), scored[section_col].alias("section"))
-    priors = priors.withColumnsRenamed({"site": "of_site", "section": "of_section"})
-    joined = rows.join(priors, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")), "left")
-    posterior = 1 / (1 + F.exp(-F.col("evidence")) * (1 - F.col("prior")) / F.col("prior"))
-    added = {"log_odds": F.col("evidence"), "prior": F.col("prior"), "posterior": posterior, "kept": posterior >= 0.5}
-    return joined.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *[v.alias(k) for k, v in added.items()])
+    rows = _judged_rows(docs, labels, columns or docs.columns, site_col, section_col, text_col, id_col)
+    added = {"log_odds": F.col("log_odds"), "prior": F.col("prior"), "posterior": F.col("posterior"), "kept": F.col("posterior") >= 0.5}
+    return rows.select(*[F.col("row")[c].alias(c) for c in columns or docs.columns if c not in added], *[v.alias(k) for k, v in added.items()])
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, site_col: str = "source", section_col: str = "lang",
+              text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that are good with a probability of one half or more, all columns as they were."""
+    return _judged_rows(docs, labels, docs.columns, site_col, section_col, text_col, id_col).where("posterior >= 0.5").select("row.*")

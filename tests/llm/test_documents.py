@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from huegraph.llm import decontamination, near_duplicates, quality_rules, site_quality
+from huegraph.llm import decontamination, membership, near_duplicates, quality_rules, site_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
 
@@ -51,12 +51,35 @@ def test_site_quality_on_documents_it_was_not_fitted_on(spark, docs):
     assert site_quality.judge_documents(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_site_quality_leaves_columns_of_the_table_alone(spark, docs):
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(0, 250, 2)], "doc_id long, quality int")
+    named = docs.withColumns({name: F.lit("own") for name in ("prior", "log_odds", "kept", "site")})
+    kept = site_quality.keep_good(named, labels)
+    assert kept.columns == named.columns
+    assert {(r.prior, r.log_odds, r.kept, r.site) for r in kept.collect()} == {("own",) * 4}
+    stored = site_quality.judge_documents(named, labels, ["doc_id"])
+    assert stored.columns == ["doc_id", "log_odds", "prior", "posterior", "kept"]
+    assert {r.doc_id for r in stored.where("kept").collect()} == {r.doc_id for r in kept.collect()}
+
+
 def test_sparse_sites_are_drawn_to_the_overall_share(spark):
     rows = [("big", "a", 3.0)] * 500 + [("bad", "a", -3.0)] * 500 + [("tiny", "a", -3.0)]
     priors = {r.site: r.prior for r in site_quality.section_priors(spark.createDataFrame(rows, "s string, p string, log_odds double"), "s", "p", 0.5).collect()}
     assert priors["big"] > 0.9 and priors["bad"] < 0.1 and priors["bad"] < priors["tiny"] < 0.5
 
 
+@pytest.mark.parametrize("bits", [membership.BITS, 1 << 15])
+def test_wanted_keys_always_pass(spark, monkeypatch, bits):
+    monkeypatch.setattr(membership, "BITS", bits)
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as id", "'x' as string", "'y' as bits")
+    wanted = spark.range(0, 20_000, 9).selectExpr("id as key")
+    passed = {r.id for r in membership.maybe_among(rows, rows["id"], wanted, "key").collect()}
+    left = {r.id for r in membership.surely_not_among(rows, rows["id"], wanted, "key").collect()}
+    assert passed >= set(range(0, 20_000, 9)) and not passed & left and len(passed) + len(left) == 20_000
+    assert len(passed) < 4_000
+    assert membership.maybe_among(rows, rows["id"], wanted.limit(0), "key").isEmpty()
+
+
 def brute_force_groups(texts, width, percent):
     sets = {}
     for name, text in texts.items():
@@ -96,7 +119,7 @@ def test_repeated_ids_are_judged_by_their_texts(spark):
     rng = random.Random(3)
     shared, alone, twice = (" ".join(words(rng, 100)) for _ in range(3))
     rows = [(1, shared), (2, shared + " end"), (2, alone), (3, twice), (3, twice), (3, twice + " end"), (4, ""), (4, "")]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, of_id string")
     kept = near_duplicates.drop_near_duplicates(docs)
     found = sorted((r.doc_id, r.text) for r in kept.collect())
     assert kept.columns == docs.columns and len(found) == 5
