@@ -77,6 +77,19 @@ def last_complete_round(spark, root: str) -> int | None:
     return max(rounds) if rounds else None
 
 
+class OtherGraph(ValueError):
+    """Raised when a snapshot folder holds rounds of another graph than the one given."""
+
+
+def _check_same_rows(stored: DataFrame, given: DataFrame, root: str) -> None:
+    """Raise unless both hold the same rows, told by their number and the exact sum of their hashes."""
+    def digest(rows: DataFrame) -> tuple:
+        return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))).first())
+
+    if digest(stored) != digest(given):
+        raise OtherGraph(f"{root} holds rounds of another graph; use a new folder")
+
+
 def propagate_labels(adj: DataFrame, rounds: int = 5, snapshot_dir: str | None = None,
                      on_round: Callable[[int, DataFrame], None] | None = None,
                      undeclared: str = "keep") -> DataFrame:
@@ -84,7 +97,8 @@ def propagate_labels(adj: DataFrame, rounds: int = 5, snapshot_dir: str | None =
 
     Every round's ``(id, component, changed)`` is stored under
     ``snapshot_dir/round=k``. If the folder already holds complete rounds, the
-    run resumes after the last of them. Returns the final snapshot's rows;
+    run resumes after the last of them, or raises ``OtherGraph`` if they belong
+    to another graph. Returns the final snapshot's rows;
     with ``undeclared="drop"`` only declared vertices are returned. Undeclared
     vertices own no edges, so dropping them at the end gives the same labels
     as never creating them. Labels and edges are both stored tables, so Spark
@@ -103,11 +117,15 @@ def _propagate(adj: DataFrame, rounds: int, snapshot_dir: str | None,
     spark = adj.sparkSession
     root = snapshot_dir or new_run_dir(spark, "labels")
     edges_path = f"{root}/edges"
-    if not storage.exists(spark, edges_path):
+    if storage.exists(spark, edges_path):
+        _check_same_rows(spark.read.parquet(edges_path), directed_edges(adj), root)
+    else:
         storage.publish_parquet(directed_edges(adj), edges_path)
     edges = spark.read.parquet(edges_path)
     done = last_complete_round(spark, root)
-    if done is None:
+    if done is not None:
+        _check_same_rows(spark.read.parquet(_round_path(root, 0)), seed_labels(adj), root)
+    else:
         snapshot_labels(seed_labels(adj), root, 0)
         done = 0
     labels = spark.read.parquet(_round_path(root, done))

@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from huegraph.operators import learning as L
@@ -31,6 +32,17 @@ def test_propagation_resumes_from_last_complete_round(spark, data_dir, scratch):
     assert P.last_complete_round(spark, f"{scratch}/b") == 5
 
 
+def test_rounds_of_another_graph_are_refused(spark, tmp_path):
+    graph = lambda rows: spark.createDataFrame(rows, "vertex_id long, neighbors array<long>")
+    first = [(1, [2]), (2, [3]), (3, [])]
+    P.propagate_labels(graph(first), rounds=1, snapshot_dir=str(tmp_path / "rounds"))
+    # The same edges in another order go on; another edge or another declared vertex doesn't.
+    assert P.propagate_labels(graph(first[::-1]), rounds=2, snapshot_dir=str(tmp_path / "rounds")).count() == 3
+    for other in ([(1, [3]), (2, [3]), (3, [])], [*first, (4, [])]):
+        with pytest.raises(P.OtherGraph):
+            P.propagate_labels(graph(other), rounds=2, snapshot_dir=str(tmp_path / "rounds"))
+
+
 def test_edge_log_applies_in_two_steps(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     adj, log = read_adjacency(spark, tables), read_edge_log(spark, tables)
