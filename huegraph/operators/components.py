@@ -7,24 +7,25 @@ is a few shuffles of an edge table that never grows, and the number of
 rounds grows with the logarithm of the component size rather than with its
 diameter (a 400-vertex path settles in a handful of rounds, not 400). The
 edge table is checkpointed every round so the plan stays short and the rows
-survive the loss of an executor. A hub with a huge neighbourhood is a hot
-key in the joins, whose aggregated side keeps its partition in one task.
-
-Hop distances need breadth-first search from each component's smallest id.
-Components whose edge count is within ``max_group_edges`` are hashed into
-buckets and searched inside grouped tasks, many components per task (a
-component's rows are bounded by that limit); larger components are
-searched level by level with Spark joins.
+survive the loss of an executor. Vertices that own a notable share of all edge
+ends are dealt over several tasks in the joins.
+
+Hop distances come from a search by rounds over all components at once. Chains
+of vertices with two neighbours are first shortened to single weighted links,
+so a long path takes no more rounds than a short one.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huegraph.session import cut_lineage, new_run_dir
-from huegraph.sources import storage
+from huegraph.session import cut_lineage
+
+#: A hub owns more than one part in ``MOST_HUBS`` of all edge ends, so there are never more hubs than that.
+MOST_HUBS = 1000
+#: Tasks over which the edges of one hub are dealt.
+HUB_SLOTS = 64
 
 
 class NotConverged(RuntimeError):
@@ -36,31 +37,50 @@ def _normalise(pairs: DataFrame, x: str, y: str) -> DataFrame:
             .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def join_hubs(rows: DataFrame, single: DataFrame, key: str, spread_by: str, hubs: list[int]) -> DataFrame:
+    """Join ``rows`` to ``single``, which has one row per ``key``, without sending all rows of a hub to one task.
+
+    The rows of each of the ``hubs`` are dealt over slots by ``spread_by``, and
+    the hub's single row is copied to each slot.
+    """
+    if not hubs:
+        return rows.join(single, key)
+    at_hub = F.expr(f"{key} IN ({', '.join(map(str, hubs))})")
+    dealt = rows.withColumn("slot", F.when(at_hub, F.pmod(F.xxhash64(spread_by), F.lit(HUB_SLOTS)).cast("int")).otherwise(0))
+    copies = F.when(at_hub, F.sequence(F.lit(0), F.lit(HUB_SLOTS - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(single.withColumn("slot", F.explode(copies)), [key, "slot"]).drop("slot")
+
+
+def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    larger = both.where(F.col("v") > F.col("u")).join(smallest, "u")
-    return _normalise(larger, "v", "m")
+    return _normalise(join_hubs(both.where(F.col("v") > F.col("u")), smallest, "u", "v", hubs), "v", "m")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     smallest = edges.groupBy("b").agg(F.min("a").alias("m"))
-    linked = edges.join(smallest, "b").select(F.col("a").alias("v"), "m")
+    linked = join_hubs(edges, smallest, "b", "a", hubs).select(F.col("a").alias("v"), "m")
     centre = smallest.select(F.col("b").alias("v"), "m")
     return _normalise(linked.unionByName(centre), "v", "m")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a leaf to its root: no root is a leaf, no leaf has two roots.
+def _hubs(n_ends: Column, n_edges: int) -> Column:
+    return n_ends * MOST_HUBS > 2 * n_edges
 
-    One aggregation over the vertex roles answers both questions.
+
+def _survey(edges: DataFrame, n_edges: int) -> tuple[bool, list[int]]:
+    """Whether every edge joins a leaf to its root (no root is a leaf, no leaf has two roots), and the hubs.
+
+    One aggregation over the vertex roles answers both questions. ``n_edges`` is at least the number of ``edges``.
     """
     roles = (edges.select(F.col("a").alias("x"), F.lit(1).alias("root"), F.lit(0).alias("leaf"))
              .unionByName(edges.select(F.col("b").alias("x"), F.lit(0).alias("root"), F.lit(1).alias("leaf"))))
     per_vertex = roles.groupBy("x").agg(F.sum("root").alias("root"), F.sum("leaf").alias("leaf"))
     bad = (F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("root") > 0))
-    return per_vertex.where(bad).isEmpty()
+    hub = _hubs(F.col("root") + F.col("leaf"), n_edges)
+    found = per_vertex.agg(F.max(bad).alias("unsettled"), F.collect_list(F.when(hub, F.col("x"))).alias("hubs")).first()
+    return not found.unsettled, found.hubs
 
 
 def star_edges(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -70,11 +90,14 @@ def star_edges(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``a`` is the smallest id of its component.
     """
     edges = cut_lineage(pairs.select("a", "b"))
+    n_edges = edges.count()
     for _ in range(max_rounds):
-        if _is_star_forest(edges):
+        settled, hubs = _survey(edges, n_edges)
+        if settled:
             return edges
-        edges = cut_lineage(_small_star(_large_star(edges)))
-    if _is_star_forest(edges):
+        # The large-star step gives no vertex more smaller neighbours than it had, so it makes no new hubs for the small-star step.
+        edges = cut_lineage(_small_star(_large_star(edges, hubs), hubs))
+    if _survey(edges, n_edges)[0]:
         return edges
     raise NotConverged(f"components did not settle within {max_rounds} rounds")
 
@@ -97,121 +120,62 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 
 def component_edge_counts(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per component: vertices and distinct undirected edges (self-loops excluded)."""
-    edge_rows = (pairs.join(labels.select(F.col("id").alias("a"), "component"), "a")
+    n_edges = pairs.count()
+    hubs = [row.a for row in pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(_hubs(F.col("n"), n_edges)).select("a").collect()]
+    edge_rows = (join_hubs(pairs, labels.select(F.col("id").alias("a"), "component"), "a", "b", hubs)
                  .select("component", F.lit(0).alias("v"), F.lit(1).alias("e")))
     vertex_rows = labels.select("component", F.lit(1).alias("v"), F.lit(0).alias("e"))
     return vertex_rows.unionByName(edge_rows).groupBy("component").agg(
         F.sum("v").cast("bigint").alias("n_vertices"), F.sum("e").cast("bigint").alias("n_edges"))
 
 
-HOPS_SCHEMA = "id long, component long, hops long"
-
+def _chains(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    """For every arc into a chain vertex, where the chain ends: ``(source, target, before, at, hops)``.
 
-def _bfs_bucket_function():
-    """The per-bucket search, built inside a factory so that Spark ships it by value.
-
-    A nested function is serialised with its code, so executors can run it
-    without the ``huegraph`` package being installed on them. Tasks that
-    import this module for other functions don't load pandas.
+    A chain vertex has two neighbours and isn't the smallest of its component.
+    Walking on from ``target``, away from ``source``, the first vertex outside the
+    chain is ``at``, reached from ``before`` after ``hops`` edges from ``source``.
+    Each round joins walks end to end, so their number grows with the logarithm of the longest chain.
     """
-    import pandas as pd
-
-    def bfs_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        """Breadth-first hop counts from each component's smallest id, for all components in ``rows``.
-
-        Components are disjoint, so one search started from every root at once
-        gives each vertex its distance to its own root. Each level gathers the
-        neighbours of the whole frontier with vectorised CSR indexing.
-        """
-        a = rows["a"].to_numpy(dtype=np.int64)
-        b = rows["b"].to_numpy(dtype=np.int64)
-        comp = rows["component"].to_numpy(dtype=np.int64)
-        roots = np.unique(comp)
-        ids, inverse = np.unique(np.concatenate([a, b, roots]), return_inverse=True)
-        n_edges = len(a)
-        ia, ib = inverse[:n_edges], inverse[n_edges:2 * n_edges]
-        src = np.concatenate([ia, ib])
-        dst = np.concatenate([ib, ia])
-        order = np.argsort(src, kind="stable")
-        dst = dst[order]
-        indptr = np.searchsorted(src[order], np.arange(len(ids) + 1))
-        owner = np.empty(len(ids), dtype=np.int64)
-        owner[ia] = comp
-        owner[ib] = comp
-        hops = np.full(len(ids), -1, dtype=np.int64)
-        frontier = inverse[2 * n_edges:]
-        hops[frontier] = 0
-        owner[frontier] = roots
-        level = 0
-        while len(frontier):
-            level += 1
-            starts, ends = indptr[frontier], indptr[frontier + 1]
-            lens = ends - starts
-            total = int(lens.sum())
-            if total == 0:
-                break
-            offsets = np.repeat(starts - np.concatenate([[0], np.cumsum(lens)[:-1]]), lens) + np.arange(total)
-            reach = np.unique(dst[offsets])
-            reach = reach[hops[reach] < 0]
-            hops[reach] = level
-            frontier = reach
-        return pd.DataFrame({"id": ids, "component": owner, "hops": hops})
-
-    return bfs_bucket
-
-
-def hop_distances(labels: DataFrame, pairs: DataFrame, max_group_edges: int = 2_000_000) -> DataFrame:
+    inner = (arcs.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.min("target").alias("low"), F.max("target").alias("high"))
+             .where("n = 2").join(labels.where("id != component").select(F.col("id").alias("source")), "source"))
+    low, high = F.col("low"), F.col("high")
+    step = lambda source, at: inner.select(source.alias("source"), F.col("source").alias("target"), F.col("source").alias("before"),
+                                           at.alias("at"), F.lit(2).cast("bigint").alias("hops"), F.lit(True).alias("moved"))
+    walks = cut_lineage(step(low, high).unionByName(step(high, low)))
+    while not walks.where("moved").isEmpty():
+        onward = walks.select(F.col("source").alias("before"), F.col("target").alias("at"), F.col("before").alias("next_before"),
+                              F.col("at").alias("next_at"), F.col("hops").alias("more"))
+        walks = cut_lineage(walks.join(onward, ["before", "at"], "left").select(
+            "source", "target", F.coalesce("next_before", "before").alias("before"), F.coalesce("next_at", "at").alias("at"),
+            (F.col("hops") + F.coalesce(F.col("more") - 1, F.lit(0))).alias("hops"), F.col("more").isNotNull().alias("moved")))
+    return walks.drop("moved")
+
+
+def hop_distances(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(id, component, hops)``: fewest undirected edges from the component's smallest id.
 
-    Components with at most ``max_group_edges`` edges are hashed into buckets
-    of about a quarter of that many edges and searched one bucket per grouped
-    task; larger components are searched by level-synchronous joins over
-    their own edges. Isolated vertices are their own roots at distance 0.
-    """
-    spark = labels.sparkSession
-    comp_edges = pairs.join(labels.select(F.col("id").alias("a"), "component"), "a")
-    edge_counts = cut_lineage(comp_edges.groupBy("component").agg(F.count(F.lit(1)).alias("n_edges")))
-    small = edge_counts.where(F.col("n_edges") <= max_group_edges)
-    large = edge_counts.where(F.col("n_edges") > max_group_edges).select("component")
-    small_total = small.agg(F.sum("n_edges")).first()[0] or 0
-    n_buckets = max(1, -(-int(small_total) // max(1, max_group_edges // 4)))
-
-    bucketed = (comp_edges.join(small.select("component"), "component", "left_semi")
-                .withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(n_buckets))))
-    small_hops = bucketed.groupBy("bucket").applyInPandas(_bfs_bucket_function(), HOPS_SCHEMA)
-    isolated = (labels.join(edge_counts, "component", "left_anti")
-                .select("id", "component", F.lit(0).cast("bigint").alias("hops")))
-    result = small_hops.unionByName(isolated)
-    if not large.isEmpty():
-        result = result.unionByName(_bfs_large(spark, labels, comp_edges.join(large, "component", "left_semi")))
-    return result
-
-
-def _bfs_large(spark, labels: DataFrame, comp_edges: DataFrame) -> DataFrame:
-    """Level-synchronous search over the edges of large components, one stored level per round.
-
-    In an undirected graph the neighbours of level k lie in levels k-1, k and
-    k+1, so a new level only has to exclude the two before it; each round
-    therefore touches one frontier, never the whole reached set. Levels are
-    stored as ``level=<k>`` folders and read back together at the end.
+    ``labels`` has every vertex with its component, ``pairs`` the distinct
+    undirected edges. Isolated vertices are their own roots at distance 0. The
+    search starts from all roots at once and ends when no distance shrinks; its
+    rounds are the links on a shortest path once chains are single links.
     """
-    root = new_run_dir(spark, "bfs_levels")
-    both = cut_lineage(
-        comp_edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(comp_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    roots = comp_edges.select(F.col("component").alias("id"), "component").distinct()
-    storage.publish_parquet(roots, f"{root}/level=0")
-    previous = None
-    current = spark.read.parquet(f"{root}/level=0")
-    level = 0
-    while True:
-        level += 1
-        seen = current.select("id") if previous is None else current.select("id").unionByName(previous.select("id"))
-        step = (current.select(F.col("id").alias("src"), "component").join(both, "src")
-                .select(F.col("dst").alias("id"), "component").distinct()
-                .join(seen, "id", "left_anti"))
-        storage.publish_parquet(step, f"{root}/level={level}")
-        previous, current = current, spark.read.parquet(f"{root}/level={level}")
-        if current.isEmpty():
-            break
-    return spark.read.parquet(root).select("id", "component", F.col("level").cast("bigint").alias("hops"))
+    labels = cut_lineage(labels.select("id", "component"))
+    arcs = cut_lineage(pairs.select(F.col("a").alias("source"), F.col("b").alias("target"))
+                       .unionByName(pairs.select(F.col("b").alias("source"), F.col("a").alias("target"))))
+    chains = _chains(arcs, labels)
+    inner = chains.select(F.col("target").alias("id")).distinct()
+    direct = arcs.join(inner, arcs["target"] == inner["id"], "left_anti").select("source", F.col("target").alias("at"), F.lit(1).cast("bigint").alias("hops"))
+    links = direct.unionByName(chains.select("source", "at", "hops"))
+    links = cut_lineage(links.join(inner, links["source"] == inner["id"], "left_anti").where("source != at"))
+
+    reached = cut_lineage(labels.where("id = component").select("id", F.lit(0).cast("bigint").alias("hops"), F.lit(True).alias("nearer")))
+    while not reached.where("nearer").isEmpty():
+        moved = reached.where("nearer").select(F.col("id").alias("source"), F.col("hops").alias("so_far")).join(links, "source")
+        offers = moved.select(F.col("at").alias("id"), F.lit(None).cast("bigint").alias("known"), (F.col("so_far") + F.col("hops")).alias("hops"))
+        best = reached.select("id", F.col("hops").alias("known"), "hops").unionByName(offers).groupBy("id").agg(
+            F.min("known").alias("known"), F.min("hops").alias("hops"))
+        reached = cut_lineage(best.select("id", "hops", (F.col("known").isNull() | (F.col("hops") < F.col("known"))).alias("nearer")))
+    within = (chains.join(reached.select(F.col("id").alias("at"), F.col("hops").alias("so_far")), "at")
+              .groupBy(F.col("target").alias("id")).agg(F.min(F.col("so_far") + F.col("hops") - 1).alias("hops")))
+    return labels.join(reached.select("id", "hops").unionByName(within), "id")

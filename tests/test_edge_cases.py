@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import collections
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,7 +237,6 @@ def test_histogram_plan_scans_once_without_python(spark, data_dir):
 
 
 def _python_hops(pairs):
-    import collections
     adj = collections.defaultdict(set)
     for a, b in pairs:
         adj[a].add(b)
@@ -256,14 +258,37 @@ def _python_hops(pairs):
     return out
 
 
-def test_hop_distances_grouped_and_distributed_agree(spark):
-    # A path, a small star and a cycle; a limit of 3 edges sends the larger ones to the distributed search.
-    pairs = [(i, i + 1) for i in range(10)] + [(20, 21), (20, 22)] + [(30, 31), (31, 32), (32, 33), (30, 33)]
-    pairs_df = spark.createDataFrame(pairs, "a long, b long")
+def test_hop_distances_equal_breadth_first_search(spark):
+    # Chains, a star, cycles with and without other links, and a random graph with chains hanging from it.
+    rng = random.Random(3)
+    pairs = {(i, i + 1) for i in range(10)} | {(20, 21), (20, 22), (30, 31), (31, 32), (32, 33), (30, 33), (50, 51)}
+    pairs |= {(200 + i, 201 + i) for i in range(60)} | {(200, 230), (210, 260)}
+    pairs |= {tuple(sorted(rng.sample(range(300, 360), 2))) for _ in range(70)} | {(310 + 10 * k, 1000 + 100 * k) for k in range(5)}
+    pairs |= {(1000 + 100 * k + i, 1001 + 100 * k + i) for k in range(5) for i in range(8 * k)}
+    pairs_df = spark.createDataFrame(sorted(pairs), "a long, b long")
     vertices = spark.createDataFrame([(v,) for p in pairs for v in p] + [(99,)], "id long").distinct()
     labels = C.connected_components(vertices, pairs_df)
-    want = _python_hops(pairs)
-    want[99] = (99, 0)
-    for limit in (3, 1_000_000):
-        got = {r.id: (r.component, r.hops) for r in C.hop_distances(labels, pairs_df, max_group_edges=limit).collect()}
-        assert got == want
+    want = _python_hops(sorted(pairs)) | {99: (99, 0)}
+    found = C.hop_distances(labels, pairs_df).collect()
+    assert len(found) == len(want)
+    assert {r.id: (r.component, r.hops) for r in found} == want
+    assert C.hop_distances(labels.limit(0), pairs_df.limit(0)).isEmpty()
+
+
+def test_rows_of_a_hub_are_dealt_over_tasks(spark):
+    # Vertex 1 has nine tenths of all links.
+    rows = spark.range(2, 9_002).select(F.lit(1).cast("bigint").alias("u"), F.col("id").alias("v")).unionByName(
+        spark.range(1_000).select((F.col("id") + 100_000).alias("u"), F.col("id").alias("v")))
+    smallest = rows.groupBy("u").agg(F.min("v").alias("m"))
+    assert C._survey(rows.select(F.col("u").alias("a"), F.col("v").alias("b")), 10_000)[1] == [1]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = C.join_hubs(rows, smallest, "u", "v", [1]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.u, r.v, r.m) for r in joined) == sorted((r.u, r.v, 2 if r.u == 1 else r.v) for r in rows.collect())
+    in_task = collections.Counter(r.task for r in joined if r.u == 1)
+    assert len(in_task) == 8 and max(in_task.values()) < 9_000 / 2
