@@ -31,13 +31,17 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
               "n_lines", "n_upper", "n_letters", "n_same_next", "n_bare_marks")
 
 # (name, statistic per unit, good up to, bad from): between the two a rule abstains.
+# Each kind of defect is seen by at least two rules, which tells a defect from one rule's mistake.
 RULES = (
     ("few symbols", "n_symbols / greatest(n_words, 1)", 0.01, 0.05),
+    ("mostly letters", "1 - n_letters / greatest(word_chars, 1)", 0.1, 0.2),
+    ("few words without letters", "n_bare_marks / greatest(n_words, 1)", 0.04, 0.1),
     ("few repeated phrases", "n_repeat_words / greatest(n_words, 1)", 0.15, 0.25),
+    ("half of all phrases new", "n_repeat_words / greatest(n_words, 1)", 0.3, 0.5),
+    ("few doubled words", "n_same_next / greatest(n_words, 1)", 0.01, 0.04),
     ("few repeated lines", "n_dup_lines / greatest(n_lines, 1)", 0.05, 0.3),
     ("few capitals", "n_upper / greatest(n_letters, 1)", 0.1, 0.2),
-    ("few doubled words", "n_same_next / greatest(n_words, 1)", 0.01, 0.04),
-    ("few words without letters", "n_bare_marks / greatest(n_words, 1)", 0.04, 0.1),
+    ("no shouted words", "n_upper / greatest(n_words, 1)", 0.6, 1.2),
 )
 
 
@@ -82,52 +86,45 @@ def votes() -> list[Column]:
 
 @dataclass(frozen=True)
 class Accuracies:
-    """Share of good documents, and the log odds of good over bad that each vote of each rule adds."""
+    """Share of good documents, and the log odds of good over bad that each rule's bad and good votes add."""
 
     good_share: float
-    log_odds: tuple[dict[int, float], ...]
+    log_odds: tuple[tuple[float, float], ...]
 
     def posterior(self) -> Column:
         """Probability that a document with these statistics is good."""
         total = F.lit(float(np.log(self.good_share / (1 - self.good_share))))
-        for vote, odds in zip(votes(), self.log_odds):
-            total = total + F.when(vote == 1, odds[1]).when(vote == -1, odds[-1]).otherwise(odds[0])
+        for vote, (bad, good) in zip(votes(), self.log_odds):
+            total = total + F.when(vote == 1, good).when(vote == -1, bad).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-def fit_accuracies(counted: DataFrame, most_misfires: float = 0.001, tolerance: float = 1e-9, max_rounds: int = 1000) -> Accuracies:
+def fit_accuracies(counted: DataFrame, tolerance: float = 1e-9, max_rounds: int = 1000) -> Accuracies:
     """Estimate the rules' accuracies from the statistics of all documents.
 
-    Each rule knows one kind of defect, so bad documents mostly get one bad
-    vote. Two bounds keep the estimate from calling a common defect good: a rule
-    votes bad on at most ``most_misfires`` of the good documents, and on no
-    less of the bad ones than if the rules shared them evenly. Only the number of documents per vote
-    pattern (3 to the number of rules at most) reaches the driver. Starts from the balance of votes; an empty table
-    gives neutral accuracies.
+    A rule that votes is right with one probability on good documents and with another on
+    bad ones; abstaining says nothing. Estimation starts from calling every document with a
+    bad vote probably bad, and then weighs each rule by how well it agrees with the others.
+    Repeated rows count each time. Only the number of documents per vote pattern (3 to the
+    number of rules at most) reaches the driver. An empty table leaves the accuracies at their
+    priors, worth one document each: one bad vote in ten on good documents, one in two on bad ones.
     """
     names = [f"vote_{i}" for i in range(len(RULES))]
     patterns = counted.where("n_words > 0").select(*votes()).groupBy(*names).agg(F.count(F.lit(1)).alias("n")).toPandas()
     seen = patterns[names].to_numpy(int)
     n = patterns["n"].to_numpy(float)
-    good = np.where((seen == -1).sum(1) > 0, 0.1, 0.9)
-    share, table = 0.5, np.full((2, len(RULES), 3), 1 / 3)
-    for _ in range(max_rounds if len(n) else 0):
+    said_bad, said_good = (seen == -1).astype(float), (seen == 1).astype(float)
+    good = np.where(said_bad.any(1), 0.1, 0.9)
+    for _ in range(max_rounds):
         before = good
         share = (good @ n + 1) / (n.sum() + 2)
-        for k, weight in enumerate((good * n, (1 - good) * n)):
-            for vote in (-1, 0, 1):
-                table[k, :, vote + 1] = (weight @ (seen == vote) + 0.1) / (weight.sum() + 0.3)
-        table[0, :, 0] = np.minimum(table[0, :, 0], most_misfires)
-        hits = np.maximum(table[1, :, 0], 1 / len(RULES))
-        table[1, :, 1:] *= ((1 - hits) / (1 - table[1, :, 0]))[:, None]
-        table[1, :, 0] = hits
-        rows = np.arange(len(RULES))
-        odds = np.log(share / (1 - share)) + (np.log(table[0]) - np.log(table[1]))[rows, seen + 1].sum(1)
-        good = 1 / (1 + np.exp(-odds))
-        if np.abs(good - before).max() < tolerance:
+        misfires, hits = (((weight @ said_bad) + prior) / (weight @ (said_bad + said_good) + 1)
+                          for weight, prior in ((good * n, 0.1), ((1 - good) * n, 0.5)))
+        bad_odds, good_odds = np.log(misfires / hits), np.log((1 - misfires) / (1 - hits))
+        good = 1 / (1 + np.exp(-np.log(share / (1 - share)) - said_bad @ bad_odds - said_good @ good_odds))
+        if np.abs(good - before).max(initial=0) < tolerance:
             break
-    log_odds = np.log(table[0]) - np.log(table[1])
-    return Accuracies(float(share), tuple({vote: float(row[vote + 1]) for vote in (-1, 0, 1)} for row in log_odds))
+    return Accuracies(float(share), tuple(zip(bad_odds.tolist(), good_odds.tolist())))
 
 
 def failed_base(min_words: int = 50, max_repeated: int = 50) -> Column:

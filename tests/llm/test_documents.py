@@ -1,11 +1,13 @@
 """Quality, deduplication and decontamination of documents on small made-up tables, with odd rows."""
 
+import collections
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from huegraph.llm import decontamination, membership, near_duplicates, quality_rules, site_quality
+from huegraph.llm import decontamination, membership, near_duplicates, quality_rules, queries, site_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
 
@@ -42,6 +44,37 @@ def test_rules_tell_good_from_bad_without_labels(docs):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_one_bad_vote_can_be_overruled(spark):
+    # Made-up statistics: most texts have no defect, some have one that two rules see, and a few set off a single rule.
+    clean = dict.fromkeys(quality_rules.STATISTICS, 0) | {"n_words": 100, "word_chars": 500, "n_letters": 490, "n_lines": 10}
+    noisy = clean | {"n_symbols": 50, "n_letters": 300}
+    listed = clean | {"n_dup_lines": 4}
+    rows = [(name, *row.values()) for name, row, n in (("clean", clean, 900), ("noisy", noisy, 80), ("listed", listed, 5)) for _ in range(n)]
+    counted = spark.createDataFrame(rows, "name string, " + ", ".join(f"{c} long" for c in clean))
+    judged = quality_rules.judge(counted, quality_rules.fit_accuracies(counted))
+    assert {(r.name, r.kept) for r in judged.select("name", "kept").distinct().collect()} == {("clean", True), ("noisy", False), ("listed", True)}
+
+
+def test_quality_query_equals_plain_python(spark, docs, scratch):
+    texts = [(1, "a b c " * 30), (2, None), (3, ""), (4, "x\ny\nx\n" * 20), (5, "long " + prose(random.Random(4), 60_000)), (5, "twice"), (5, "twice")]
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(texts, "doc_id long, text string"))
+    table.write.parquet(f"{scratch}/documents.parquet")
+
+    def plain(doc_id, text):
+        found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        runs = list(zip(found, found[1:], found[2:]))
+        counts = collections.Counter(runs)
+        repeated = {i + k for i, run in enumerate(runs) if counts[run] > 1 for k in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        return (doc_id, len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated),
+                len(found) < 50 or 2 * len(repeated) > len(found))
+
+    rows = queries.document_quality_rules(spark, scratch).collect()
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert sorted(tuple(r[c] for c in columns) for r in rows) == sorted(plain(*r) for r in table.collect())
+    assert not any(r.kept and r.base_failed for r in rows)
+
+
 def test_site_quality_on_documents_it_was_not_fitted_on(spark, docs):
     labels = spark.createDataFrame([(i, int(i < 200), 0) for i in range(0, 250, 2)] + [(7777, None, None)], "doc_id long, quality int, toxic int")
     judged = {r.doc_id: r for r in site_quality.judge_documents(docs, labels).collect()}
