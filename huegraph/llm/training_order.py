@@ -61,24 +61,14 @@ def slot_of(number: Column, n: int, key: int) -> Column:
     return place(number)
 
 
-def _pack(record: bytes) -> bytes:
-    """Compress 16-bit ids: all low bytes, then all high bytes, which are far less varied."""
-    return pa.compress(record[::2] + record[1::2], "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> bytes:
-    halves = zstandard.decompress(packed)
-    record = bytearray(len(halves))
-    record[::2], record[1::2] = halves[:len(halves) // 2], halves[len(halves) // 2:]
-    return bytes(record)
-
-
 class _Cutter:
     """Joins the ids of texts and cuts them into records, naming the text in which each record begins."""
 
     def __init__(self, part: int, length: int, end_of_text: int):
         self.part, self.size, self.closing = part, 2 * length, array("H", [end_of_text]).tobytes()
         self.ids, self.ends, self.number = bytearray(), deque(), 0
+        # Records are stored once and shuffled once, so a tighter level pays.
+        self.compress = zstandard.ZstdCompressor(level=6).compress
 
     def add(self, name: str | None, ids: bytes) -> None:
         self.ids += ids + self.closing
@@ -92,7 +82,7 @@ class _Cutter:
                 self.ends.popleft()
             ids = bytes(self.ids[at:at + self.size])
             record = ids + self.closing * ((self.size - len(ids)) // 2)
-            rows.append((self.part, self.number, self.ends[0][1], len(ids) // 2, zlib.crc32(record), _pack(record)))
+            rows.append((self.part, self.number, self.ends[0][1], len(ids) // 2, zlib.crc32(record), self.compress(record)))
             at, self.number = at + self.size, self.number + 1
             if len(rows) == 1000:
                 yield self._batch(rows)
@@ -150,7 +140,7 @@ def write_shards(placed: DataFrame, path: str, records_a_shard: int) -> None:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([_unpack(p.as_py()) for p in batch.column(0)], pa.binary())], ["record"])
+            yield pa.RecordBatch.from_arrays([pa.array([zstandard.decompress(p.as_py()) for p in batch.column(0)], pa.binary())], ["record"])
 
     records = (placed.select("slot", "packed").repartitionById((last or 0) + 1, shard).sortWithinPartitions("slot")
                .select("packed").mapInArrow(unpack, "record binary"))
