@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from huegraph.plans import exposure_jobs, graphs, histograms, reports, text_jobs, upserts
+from huegraph.plans import exposure_jobs, graphs, histograms, reports, text_jobs, upserts, zoom_jobs
 from huegraph.streaming import jobs as stream_jobs
 
 from .conftest import assert_same, oracle
@@ -43,6 +43,7 @@ CASES = [
     (graphs.write_component_size_files, graphs.WRITE_COMPONENT_SIZE_FILES_SQL),
     (graphs.connected_components, graphs.CONNECTED_COMPONENTS_SQL),
     (graphs.five_round_label_errors, graphs.FIVE_ROUND_LABEL_ERRORS_SQL),
+    (zoom_jobs.image_zoom_levels, zoom_jobs.IMAGE_ZOOM_LEVELS_SQL),
     (graphs.component_edge_counts, graphs.COMPONENT_EDGE_COUNTS_SQL),
     (graphs.largest_components, graphs.LARGEST_COMPONENTS_SQL),
     (graphs.component_size_distribution, graphs.COMPONENT_SIZE_DISTRIBUTION_SQL),
