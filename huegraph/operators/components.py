@@ -40,12 +40,14 @@ def _normalise(pairs: DataFrame, x: str, y: str) -> DataFrame:
 def join_hubs(rows: DataFrame, single: DataFrame, key: str, spread_by: str, hubs: list[int]) -> DataFrame:
     """Join ``rows`` to ``single``, which has one row per ``key``, without sending all rows of a hub to one task.
 
-    The rows of each of the ``hubs`` are dealt over slots by ``spread_by``, and
-    the hub's single row is copied to each slot.
+    The rows of each hub are dealt over slots by ``spread_by``, and the hub's single
+    row is copied to each slot. ``hubs`` holds hashes of keys, so keys may be of any type.
     """
     if not hubs:
         return rows.join(single, key)
-    at_hub = F.expr(f"{key} IN ({', '.join(map(str, hubs))})")
+    # Equal keys of different types would have different hashes.
+    single = single.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    at_hub = F.expr(f"xxhash64({key}) IN ({', '.join(f'{hub}' for hub in hubs)})")
     dealt = rows.withColumn("slot", F.when(at_hub, F.pmod(F.xxhash64(spread_by), F.lit(HUB_SLOTS)).cast("int")).otherwise(0))
     copies = F.when(at_hub, F.sequence(F.lit(0), F.lit(HUB_SLOTS - 1))).otherwise(F.array(F.lit(0)))
     return dealt.join(single.withColumn("slot", F.explode(copies)), [key, "slot"]).drop("slot")
@@ -70,7 +72,7 @@ def _hubs(n_ends: Column, n_edges: int) -> Column:
 
 
 def _survey(edges: DataFrame, n_edges: int) -> tuple[bool, list[int]]:
-    """Whether every edge joins a leaf to its root (no root is a leaf, no leaf has two roots), and the hubs.
+    """Whether every edge joins a leaf to its root (no root is a leaf, no leaf has two roots), and the hashes of all hubs.
 
     One aggregation over the vertex roles answers both questions. ``n_edges`` is at least the number of ``edges``.
     """
@@ -79,7 +81,7 @@ def _survey(edges: DataFrame, n_edges: int) -> tuple[bool, list[int]]:
     per_vertex = roles.groupBy("x").agg(F.sum("root").alias("root"), F.sum("leaf").alias("leaf"))
     bad = (F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("root") > 0))
     hub = _hubs(F.col("root") + F.col("leaf"), n_edges)
-    found = per_vertex.agg(F.max(bad).alias("unsettled"), F.collect_list(F.when(hub, F.col("x"))).alias("hubs")).first()
+    found = per_vertex.agg(F.max(bad).alias("unsettled"), F.collect_list(F.when(hub, F.xxhash64("x"))).alias("hubs")).first()
     return not found.unsettled, found.hubs
 
 
@@ -121,7 +123,7 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 def component_edge_counts(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per component: vertices and distinct undirected edges (self-loops excluded)."""
     n_edges = pairs.count()
-    hubs = [row.a for row in pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(_hubs(F.col("n"), n_edges)).select("a").collect()]
+    hubs = [row.hub for row in pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(_hubs(F.col("n"), n_edges)).select(F.xxhash64("a").alias("hub")).collect()]
     edge_rows = (join_hubs(pairs, labels.select(F.col("id").alias("a"), "component"), "a", "b", hubs)
                  .select("component", F.lit(0).alias("v"), F.lit(1).alias("e")))
     vertex_rows = labels.select("component", F.lit(1).alias("v"), F.lit(0).alias("e"))

@@ -280,12 +280,13 @@ def test_rows_of_a_hub_are_dealt_over_tasks(spark):
     rows = spark.range(2, 9_002).select(F.lit(1).cast("bigint").alias("u"), F.col("id").alias("v")).unionByName(
         spark.range(1_000).select((F.col("id") + 100_000).alias("u"), F.col("id").alias("v")))
     smallest = rows.groupBy("u").agg(F.min("v").alias("m"))
-    assert C._survey(rows.select(F.col("u").alias("a"), F.col("v").alias("b")), 10_000)[1] == [1]
+    hubs = [spark.range(1, 2).select(F.xxhash64("id")).first()[0]]
+    assert C._survey(rows.select(F.col("u").alias("a"), F.col("v").alias("b")), 10_000)[1] == hubs
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = C.join_hubs(rows, smallest, "u", "v", [1]).withColumn("task", F.spark_partition_id()).collect()
+        joined = C.join_hubs(rows, smallest, "u", "v", hubs).withColumn("task", F.spark_partition_id()).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
