@@ -4,8 +4,8 @@ Image features are built JVM-side: per-image histograms (a partial
 aggregate) become shares of each channel, gathered in bin order into one
 fixed-length vector per image (``3 * 257`` entries, so the per-image group
 is bounded) for Spark ML. Palette quantisation runs Lloyd's
-k-means for all images at once with DataFrame joins and aggregations, on
-distinct colours weighted by their pixel counts.
+k-means for all images at once on distinct colours weighted by their pixel counts: every
+colour meets its image's few centres in one row, and only sums per centre are shuffled.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ SCENES = ("day", "night", "dusk", "indoor")
 BINS_PER_CHANNEL = 257  # values 0-255, plus one bin for readings outside that range
 N_FEATURES = 3 * BINS_PER_CHANNEL
 
+#: Palettes (about 200 bytes an image) are sent to every executor for up to this many images; beyond it they are joined by image.
+MOST_SENT_PALETTES = 500_000
+
 
 def histogram_features(pixels: DataFrame) -> DataFrame:
     """``(image_id, features)``: each channel's histogram of non-null values divided by its count.
@@ -81,8 +84,19 @@ def cluster_images(pixels: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     return model.transform(features).select("image_id", F.col("prediction").cast("int").alias("cluster"))
 
 
-def _sq_dist(prefix_a: str, prefix_b: str):
-    return sum((F.col(f"{prefix_a}{c}").cast("double") - F.col(f"{prefix_b}{c}")) ** 2 for c in COLOR)
+def _with_nearest(colors: DataFrame, palettes: DataFrame, k: int) -> DataFrame:
+    """``colors`` with ``nearest``, the closest of their image's centres (null for rows with a null value).
+
+    ``palettes`` has one row per image, with at most ``k`` centres in the order of their numbers; of equally close
+    ones the first counts. Each row is compared where it lies: no row is repeated or shuffled for it.
+    """
+    steps = [[F.col(c).cast("double") - F.get("centres", F.lit(i))[f"c_{c}"] for c in COLOR] for i in range(k)]
+    measured = colors.join(palettes, "image_id", "left").select(
+        *colors.columns, "centres", *[sum(step * step for step in steps[i]).alias(f"d_{i}") for i in range(k)])
+    least = F.least(F.lit(float("inf")), *[F.col(f"d_{i}") for i in range(k)])
+    place = measured.withColumn("least", least).withColumn(
+        "place", F.coalesce(*[F.when(F.col(f"d_{i}") == F.col("least"), i) for i in range(k)]))
+    return place.select(*colors.columns, F.get("centres", "place").alias("nearest"))
 
 
 def quantise_palette(pixels: DataFrame, k: int = 8, iterations: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -98,26 +112,21 @@ def quantise_palette(pixels: DataFrame, k: int = 8, iterations: int = 10) -> tup
     """
     colors = cut_lineage(color_counts(pixels))
     first = Window.partitionBy("image_id").orderBy(F.col("n_pixels").desc(), *COLOR)
-    centres = (colors.withColumn("palette_index", F.row_number().over(first) - 1)
-               .where(F.col("palette_index") < k)
-               .select("image_id", "palette_index", *[F.col(c).cast("double").alias(f"c_{c}") for c in COLOR]))
-    centres = cut_lineage(centres)
+    centres = (colors.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k)
+               .select("image_id", (F.col("rank") - 1).alias("palette_index"), *[F.col(c).cast("double").alias(f"c_{c}") for c in COLOR]))
 
-    def assign(cents: DataFrame) -> DataFrame:
-        pairs = colors.join(cents, "image_id").withColumn("d", _sq_dist("", "c_"))
-        return pairs.groupBy("image_id", *COLOR, "n_pixels").agg(
-            F.min(F.struct("d", "palette_index")).alias("best")).select(
-            "image_id", *COLOR, "n_pixels", F.col("best.palette_index").alias("palette_index"))
+    def by_image(cents: DataFrame) -> DataFrame:
+        centre = F.struct("palette_index", *[f"c_{c}" for c in COLOR])
+        palettes = cut_lineage(cents.groupBy("image_id").agg(F.array_sort(F.collect_list(centre)).alias("centres")))
+        return F.broadcast(palettes) if palettes.count() <= MOST_SENT_PALETTES else palettes
 
+    palettes = by_image(centres)
     for _ in range(iterations):
-        assigned = assign(centres)
-        centres = cut_lineage(assigned.groupBy("image_id", "palette_index").agg(
+        assigned = _with_nearest(colors, palettes, k)
+        palettes = by_image(assigned.groupBy("image_id", F.col("nearest.palette_index").alias("palette_index")).agg(
             *[(F.sum(F.col(c) * F.col("n_pixels")) / F.sum("n_pixels")).alias(f"c_{c}") for c in COLOR]))
-    assigned = cut_lineage(assign(centres))
-    palette_colors = centres.select(
-        "image_id", "palette_index", *[F.round(f"c_{c}").cast("int").alias(f"p_{c}") for c in COLOR])
-    weights = assigned.groupBy("image_id", "palette_index").agg(F.sum("n_pixels").alias("n_pixels"))
-    palette = palette_colors.join(weights, ["image_id", "palette_index"])
-    lookup = assigned.select("image_id", *COLOR, "palette_index").join(palette_colors, ["image_id", "palette_index"])
-    mapped = pixels.join(lookup, ["image_id", *COLOR], "left")
+    rounded = [F.round(f"nearest.c_{c}").cast("int").alias(f"p_{c}") for c in COLOR]
+    palette = (_with_nearest(colors, palettes, k).select("image_id", "nearest.palette_index", *rounded, "n_pixels")
+               .groupBy("image_id", "palette_index", *[f"p_{c}" for c in COLOR]).agg(F.sum("n_pixels").alias("n_pixels")))
+    mapped = _with_nearest(pixels, palettes, k).select(*pixels.columns, "nearest.palette_index", *rounded)
     return palette, mapped

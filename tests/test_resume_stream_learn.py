@@ -211,6 +211,17 @@ def test_palette_maps_to_nearest_centre(spark, data_dir):
     assert mapped.count() == pixels.count()
 
 
+def test_palette_shuffles_no_pixel_rows(spark):
+    rows = [(1, 0, i, v, v, v) for i, v in enumerate([10, 10, 12, 200, 200, 205])] + [(1, 1, 0, None, 5, 5), (2, 0, 0, 7, 8, 9)]
+    pixels = spark.createDataFrame(rows, "image_id long, row_no int, col_no int, red int, green int, blue int")
+    palette, mapped = L.quantise_palette(pixels, k=2, iterations=3)
+    assert "Exchange hashpartitioning" not in mapped._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in palette.collect()) == [(1, 0, 11, 11, 11, 3), (1, 1, 202, 202, 202, 3), (2, 0, 7, 8, 9, 1)]
+    found = {(r.image_id, r.row_no, r.col_no): (r.palette_index, r.p_red) for r in mapped.collect()}
+    assert found == {(1, 0, 0): (0, 11), (1, 0, 1): (0, 11), (1, 0, 2): (0, 11), (1, 0, 3): (1, 202), (1, 0, 4): (1, 202),
+                     (1, 0, 5): (1, 202), (1, 1, 0): (None, None), (2, 0, 0): (0, 7)}
+
+
 def test_clusters_cover_images(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     out = learning_jobs.image_clusters_by_histogram(spark, tables, k=3)
