@@ -1,11 +1,14 @@
 """Connected components to convergence, and hop distances inside components.
 
-Components use the alternating large-star / small-star algorithm (Kiveris
-et al., "Connected Components in MapReduce and Beyond", SoCC 2014). Both
-steps are a ``min`` per vertex and a join back to the edges, so each round
-is a few shuffles of an edge table that never grows, and the number of
-rounds grows with the logarithm of the component size rather than with its
-diameter (a 400-vertex path settles in a handful of rounds, not 400). The
+Components are first contracted, as in Lacki et al., "Connected Components at
+Scale via Local Contractions" (2018): every vertex joins the neighbour (or itself) whose hash is the smallest,
+vertices that joined the same one become one, and links inside vanish. A few such rounds leave a small part
+of the edges. These go through the alternating large-star / small-star algorithm (Kiveris
+et al., "Connected Components in MapReduce and Beyond", SoCC 2014), whose
+number of rounds grows with the logarithm of the component size rather than with its
+diameter (a 400-vertex path settles in a handful of rounds, not 400), but which
+shuffles all edges it is given in every round. Both
+steps are a ``min`` per vertex and a join back to the edges. The
 edge table is checkpointed every round so the plan stays short and the rows
 survive the loss of an executor. Vertices that own a notable share of all edge
 ends are dealt over several tasks in the joins.
@@ -26,6 +29,8 @@ from huegraph.session import cut_lineage
 MOST_HUBS = 1000
 #: Tasks over which the edges of one hub are dealt.
 HUB_SLOTS = 64
+#: Rounds of contraction before the stars; each leaves less than half of the vertices of a path, and fewer where there are more edges.
+CONTRACTIONS = 3
 
 
 class NotConverged(RuntimeError):
@@ -53,6 +58,21 @@ def join_hubs(rows: DataFrame, single: DataFrame, key: str, spread_by: str, hubs
     return dealt.join(single.withColumn("slot", F.explode(copies)), [key, "slot"]).drop("slot")
 
 
+def _picks(edges: DataFrame, salt: int) -> DataFrame:
+    """``(id, into)``: of each vertex and its neighbours, the one with the smallest hash. ``salt`` gives every round hashes of its own."""
+    ends = edges.select(F.col("a").alias("id"), F.col("b").alias("v")).unionByName(edges.select(F.col("b").alias("id"), F.col("a").alias("v")))
+    ranked = lambda vertex: F.struct(F.xxhash64(vertex, F.lit(salt)).alias("rank"), F.col(vertex).alias("vertex"))
+    picks = ends.groupBy("id").agg(F.min(ranked("v")).alias("nearest"))
+    return picks.select("id", F.least("nearest", ranked("id"))["vertex"].alias("into"))
+
+
+def _contract(edges: DataFrame, picks: DataFrame, hubs: list[int]) -> DataFrame:
+    """The distinct edges between what the ends of ``edges`` were merged into."""
+    into = lambda end, name: picks.select(F.col("id").alias(end), F.col("into").alias(name))
+    moved = join_hubs(join_hubs(edges, into("a", "x"), "a", "b", hubs), into("b", "y"), "b", "a", hubs)
+    return _normalise(moved, "x", "y")
+
+
 def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -86,22 +106,34 @@ def _survey(edges: DataFrame, n_edges: int) -> tuple[bool, list[int]]:
 
 
 def star_edges(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Alternate large-star and small-star on undirected pairs ``(a, b)``, ``a < b``, until stars remain.
+    """Contract undirected pairs ``(a, b)``, ``a < b``, then alternate large-star and small-star until stars remain.
 
     The result has one row ``(a, b)`` per non-root vertex ``b`` whose root
     ``a`` is the smallest id of its component.
     """
     edges = cut_lineage(pairs.select("a", "b"))
     n_edges = edges.count()
-    for _ in range(max_rounds):
+    merged = []
+    for done in range(max_rounds + 1):
         settled, hubs = _survey(edges, n_edges)
         if settled:
-            return edges
-        # The large-star step gives no vertex more smaller neighbours than it had, so it makes no new hubs for the small-star step.
-        edges = cut_lineage(_small_star(_large_star(edges, hubs), hubs))
-    if _survey(edges, n_edges)[0]:
+            break
+        if done == max_rounds:
+            raise NotConverged(f"components did not settle within {max_rounds} rounds")
+        if done < CONTRACTIONS:
+            merged.append(cut_lineage(_picks(edges, done)))
+            edges = cut_lineage(_contract(edges, merged[-1], hubs))
+        else:
+            # The large-star step gives no vertex more smaller neighbours than it had, so it makes no new hubs for the small-star step.
+            edges = cut_lineage(_small_star(_large_star(edges, hubs), hubs))
+    if not merged:
         return edges
-    raise NotConverged(f"components did not settle within {max_rounds} rounds")
+    roots = edges.select(F.col("b").alias("into"), F.col("a").alias("root"))
+    for picks in reversed(merged):
+        roots = picks.join(roots, "into", "left").select(F.col("id").alias("into"), F.coalesce("root", "into").alias("root"))
+    roots = cut_lineage(roots)
+    smallest = roots.groupBy("root").agg(F.min("into").alias("a"))
+    return cut_lineage(roots.join(smallest, "root").where("a != into").select("a", F.col("into").alias("b")))
 
 
 def connected_components(vertices: DataFrame, pairs: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -293,3 +293,12 @@ def test_rows_of_a_hub_are_dealt_over_tasks(spark):
     assert sorted((r.u, r.v, r.m) for r in joined) == sorted((r.u, r.v, 2 if r.u == 1 else r.v) for r in rows.collect())
     in_task = collections.Counter(r.task for r in joined if r.u == 1)
     assert len(in_task) == 8 and max(in_task.values()) < 9_000 / 2
+
+
+def test_star_rounds_get_a_small_part_of_the_edges(spark, monkeypatch):
+    given, large_star = [], C._large_star
+    monkeypatch.setattr(C, "_large_star", lambda edges, hubs: given.append(edges.count()) or large_star(edges, hubs))
+    path = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    roots = C.star_edges(path.unionByName(spark.createDataFrame([(5000, 5001)], "a long, b long"))).collect()
+    assert max(given) < 2000 / 4
+    assert sorted((r.b, r.a) for r in roots) == [(i, 0) for i in range(1, 2001)] + [(5001, 5000)]
