@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +92,32 @@ def test_image_histogram_store_merges_batches_by_arrival(spark, scratch):
     assert sorted(tuple(r) for r in store.table().collect()) == after
 
 
+def test_image_histogram_store_reads_its_positions_once_for_all_days(spark, tmp_path, monkeypatch):
+    """However many days are due, positions are compared once; a stopped run keeps the days that it had applied."""
+    at = lambda day, second=0: datetime(2026, 1, day, 0, 0, second, tzinfo=timezone.utc)
+    schema = "image_id long, row_no int, col_no int, red int, green int, blue int, captured_at timestamp, ingested_at timestamp"
+    rows = [(1, 0, 0, day, 7, None, at(1), at(day, second)) for day in range(1, 9) for second in (0, 0, 5)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/pixels.parquet")
+    news, annotate, calls, moves = upserts._news, storage.VersionedTable.annotate, [], []
+
+    def stopped(table, meta):
+        if len(moves) == 3:
+            raise KeyboardInterrupt
+        moves.append(meta)
+        annotate(table, meta)
+
+    monkeypatch.setattr(upserts, "_news", lambda *a: calls.append(1) or news(*a))
+    monkeypatch.setattr(storage.VersionedTable, "annotate", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        upserts.upsert_image_histograms(spark, str(tmp_path), f"{tmp_path}/store")
+    store = upserts.ImageHistogramStore(spark, f"{tmp_path}/store")
+    assert len(store.applied_days()) == 3 and sorted(map(tuple, store.table().collect())) == [(1, 1, 3, 1), (1, 2, 7, 1)]
+    monkeypatch.setattr(storage.VersionedTable, "annotate", annotate)
+    resumed = upserts.upsert_image_histograms(spark, str(tmp_path), f"{tmp_path}/store")
+    assert sorted(map(tuple, resumed.collect())) == [(1, 1, 8, 1), (1, 2, 7, 1)]
+    assert len(store.applied_days()) == 8 and len(calls) == 2
+
+
 def _split_by_day(spark, tables, name, column, out):
     """Copy one table into files holding consecutive UTC days of ``column``, delivered in that order.
 
