@@ -41,13 +41,13 @@ def histogram_features(pixels: DataFrame) -> DataFrame:
             .groupBy("image_id", "channel", "idx").agg(F.sum("n_pixels").alias("n")))
     shares = (hist.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("image_id", "channel")))
               .select("image_id", F.col("idx").cast("int").alias("idx"), "share"))
-    # Every bin of every image gets an explicit zero, so each image gathers exactly N_FEATURES
-    # entries that, sorted by bin number, are its dense vector.
-    zeros = shares.select("image_id").distinct().select(
-        "image_id", F.explode(F.sequence(F.lit(0), F.lit(N_FEATURES - 1))).alias("idx"), F.lit(0.0).alias("share"))
-    full = shares.unionByName(zeros).groupBy("image_id", "idx").agg(F.sum("share").alias("share"))
-    gathered = full.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("idx", "share"))).alias("bins"))
-    return gathered.select("image_id", array_to_vector(F.transform("bins", lambda b: b["share"])).alias("features"))
+    # Only bins in use are gathered. Sorted by number, each is preceded by the zeros of the empty bins before it.
+    gathered = shares.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("idx", "share"))).alias("bins"))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    before = lambda i: F.when(i > 0, F.get("bins", i - 1)["idx"]).otherwise(-1)
+    filled = F.flatten(F.transform("bins", lambda b, i: F.concat(zeros(b["idx"] - before(i) - 1), F.array(b["share"]))))
+    features = F.concat(filled, zeros(N_FEATURES - 1 - F.element_at("bins", -1)["idx"]))
+    return gathered.select("image_id", array_to_vector(features).alias("features"))
 
 
 def scene_training_set(images: DataFrame, features: DataFrame) -> DataFrame:
