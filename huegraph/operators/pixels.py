@@ -72,26 +72,23 @@ def image_completeness(images: DataFrame, pixels: DataFrame) -> DataFrame:
 def pixel_quality_by_image(pixels: DataFrame) -> DataFrame:
     """Per image: rows, null values, values outside 0-255 and positions with corrected values.
 
-    Rows are hash-partitioned by position once; the per-(position, colour)
-    and per-position aggregates then run without further shuffles, and only
-    the final per-image sum shuffles (after partial aggregation).
+    A position carries more than one colour if a channel has different values, or
+    nulls beside values. So one aggregate of plain numbers per position is enough; only
+    the per-image sums are shuffled after it.
     """
-    nulls = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in COLOR)
     out_of_range = sum(F.when(~F.col(c).between(0, 255), 1).otherwise(0) for c in COLOR)
-    by_color = (pixels.repartition(*POSITION)
-                .groupBy(*POSITION, *COLOR)
-                .agg(F.count(F.lit(1)).alias("n")))
-    by_position = by_color.groupBy(*POSITION).agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.col("n") * nulls).alias("n_null"),
-        F.sum(F.col("n") * out_of_range).alias("n_oor"),
-        F.count(F.lit(1)).alias("n_triples"),
+    differs = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in COLOR]
+    by_position = pixels.groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        sum(F.count(F.lit(1)) - F.count(c) for c in COLOR).alias("n_null"),
+        F.sum(out_of_range).alias("n_oor"),
+        F.when(differs[0] | differs[1] | differs[2], 1).otherwise(0).alias("corrected"),
     )
     return by_position.groupBy("image_id").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.sum("n_null").cast("bigint").alias("n_null_values"),
         F.sum("n_oor").cast("bigint").alias("n_out_of_range_values"),
-        F.sum(F.when(F.col("n_triples") > 1, 1).otherwise(0)).cast("bigint").alias("n_corrected_positions"),
+        F.sum("corrected").cast("bigint").alias("n_corrected_positions"),
     )
 
 

@@ -20,6 +20,13 @@ def plan_of(df) -> tuple[str, str]:
     return df._jdf.queryExecution().sparkPlan().toString(), df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pixel_quality_holds_one_row_per_position(spark):
+    rows = [(1, 0, 0, 1, 1, 1), (1, 0, 0, 1, 1, 1), (1, 0, 1, None, 1, 1), (1, 0, 1, 2, 1, 1), (1, 0, 2, None, 300, 1), (1, 0, 2, None, 300, 1), (1, 0, 3, 1, 2, 3), (1, 0, 3, 1, -2, 3)]
+    quality = PX.pixel_quality_by_image(spark.createDataFrame([(*r, AT) for r in rows], PIXELS))
+    assert plan_of(quality)[0].count("HashAggregate") == 4
+    assert [tuple(r) for r in quality.collect()] == [(1, 8, 3, 3, 2)]
+
+
 def test_image_features_gather_only_bins_in_use(spark):
     pixels = spark.createDataFrame([(1, 0, 0, 0, 5, 999, AT), (1, 0, 1, 255, 5, None, AT), (2, 0, 0, None, None, 0, AT)], PIXELS)
     features = L.histogram_features(pixels)
