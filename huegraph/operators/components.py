@@ -59,11 +59,14 @@ def join_hubs(rows: DataFrame, single: DataFrame, key: str, spread_by: str, hubs
 
 
 def _picks(edges: DataFrame, salt: int) -> DataFrame:
-    """``(id, into)``: of each vertex and its neighbours, the one with the smallest hash. ``salt`` gives every round hashes of its own."""
+    """``(id, into, n)``: of each vertex and its neighbours, the one with the smallest hash, and the number of neighbours.
+
+    ``salt`` gives every round hashes of its own. Of equal hashes the smaller vertex counts.
+    """
     ends = edges.select(F.col("a").alias("id"), F.col("b").alias("v")).unionByName(edges.select(F.col("b").alias("id"), F.col("a").alias("v")))
-    ranked = lambda vertex: F.struct(F.xxhash64(vertex, F.lit(salt)).alias("rank"), F.col(vertex).alias("vertex"))
-    picks = ends.groupBy("id").agg(F.min(ranked("v")).alias("nearest"))
-    return picks.select("id", F.least("nearest", ranked("id"))["vertex"].alias("into"))
+    ranked = lambda vertex: F.struct(F.hash(vertex, F.lit(salt)).alias("rank"), F.col(vertex).alias("vertex"))
+    picks = ends.groupBy("id").agg(F.min(ranked("v")).alias("nearest"), F.count(F.lit(1)).alias("n"))
+    return picks.select("id", F.least("nearest", ranked("id"))["vertex"].alias("into"), "n")
 
 
 def _contract(edges: DataFrame, picks: DataFrame, hubs: list[int]) -> DataFrame:
@@ -115,17 +118,18 @@ def star_edges(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     n_edges = edges.count()
     merged = []
     for done in range(max_rounds + 1):
+        if done < min(CONTRACTIONS, max_rounds):
+            merged.append(cut_lineage(_picks(edges, done)))
+            hubs = [row.hub for row in merged[-1].where(_hubs(F.col("n"), n_edges)).select(F.xxhash64("id").alias("hub")).collect()]
+            edges = cut_lineage(_contract(edges, merged[-1], hubs))
+            continue
         settled, hubs = _survey(edges, n_edges)
         if settled:
             break
         if done == max_rounds:
             raise NotConverged(f"components did not settle within {max_rounds} rounds")
-        if done < CONTRACTIONS:
-            merged.append(cut_lineage(_picks(edges, done)))
-            edges = cut_lineage(_contract(edges, merged[-1], hubs))
-        else:
-            # The large-star step gives no vertex more smaller neighbours than it had, so it makes no new hubs for the small-star step.
-            edges = cut_lineage(_small_star(_large_star(edges, hubs), hubs))
+        # The large-star step gives no vertex more smaller neighbours than it had, so it makes no new hubs for the small-star step.
+        edges = cut_lineage(_small_star(_large_star(edges, hubs), hubs))
     if not merged:
         return edges
     roots = edges.select(F.col("b").alias("into"), F.col("a").alias("root"))

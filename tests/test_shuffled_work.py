@@ -33,3 +33,16 @@ def test_image_features_gather_only_bins_in_use(spark):
     assert "Union" not in plan_of(features)[0]
     found = {r.image_id: {i: v for i, v in enumerate(r.features) if v} | {"size": len(r.features)} for r in features.collect()}
     assert found == {1: {0: 0.5, 255: 0.5, 257 + 5: 1.0, 2 * 257 + 256: 1.0, "size": 771}, 2: {2 * 257: 1.0, "size": 771}}
+
+
+def _graph(spark, pairs):
+    edges = spark.createDataFrame(pairs, "a long, b long")
+    return edges, edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
+def test_contraction_counts_neighbours_only_once(spark, monkeypatch):
+    survey, calls = C._survey, []
+    monkeypatch.setattr(C, "_survey", lambda *a: calls.append(1) or survey(*a))
+    pairs, vertices = _graph(spark, [(1, 2), (2, 3), (7, 9)])
+    assert sorted(map(tuple, C.connected_components(vertices, pairs).collect())) == [(1, 1), (2, 1), (3, 1), (7, 7), (9, 7)]
+    assert len(calls) == 1
