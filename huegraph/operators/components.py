@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huegraph.session import cut_lineage
+from huegraph.session import cut_lineage, new_run_dir
 
 #: A hub owns more than one part in ``MOST_HUBS`` of all edge ends, so there are never more hubs than that.
 MOST_HUBS = 1000
@@ -207,13 +207,16 @@ def hop_distances(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     links = direct.unionByName(chains.select("source", "at", "hops"))
     links = cut_lineage(links.join(inner, links["source"] == inner["id"], "left_anti").where("source != at"))
 
-    reached = cut_lineage(labels.where("id = component").select("id", F.lit(0).cast("bigint").alias("hops"), F.lit(True).alias("nearer")))
-    while not reached.where("nearer").isEmpty():
-        moved = reached.where("nearer").select(F.col("id").alias("source"), F.col("hops").alias("so_far")).join(links, "source")
-        offers = moved.select(F.col("at").alias("id"), F.lit(None).cast("bigint").alias("known"), (F.col("so_far") + F.col("hops")).alias("hops"))
-        best = reached.select("id", F.col("hops").alias("known"), "hops").unionByName(offers).groupBy("id").agg(
-            F.min("known").alias("known"), F.min("hops").alias("hops"))
-        reached = cut_lineage(best.select("id", "hops", (F.col("known").isNull() | (F.col("hops") < F.col("known"))).alias("nearer")))
+    # Each round stores only the distances that it found or shortened, beside those of the rounds before.
+    spark, root, done = labels.sparkSession, new_run_dir(labels.sparkSession, "hops"), 0
+    labels.where("id = component").select("id", F.lit(0).cast("bigint").alias("hops")).write.parquet(f"{root}/round=0")
+    while not (nearer := spark.read.parquet(f"{root}/round={done}")).isEmpty():
+        moved = nearer.select(F.col("id").alias("source"), F.col("hops").alias("so_far")).join(links, "source")
+        offers = cut_lineage(moved.groupBy(F.col("at").alias("id")).agg(F.min(F.col("so_far") + F.col("hops")).alias("hops")))
+        known = spark.read.parquet(root).join(offers.select("id"), "id", "left_semi").groupBy("id").agg(F.min("hops").alias("known"))
+        done += 1
+        offers.join(known, "id", "left").where("known is null or hops < known").select("id", "hops").write.parquet(f"{root}/round={done}")
+    reached = cut_lineage(spark.read.parquet(root).groupBy("id").agg(F.min("hops").alias("hops")))
     within = (chains.join(reached.select(F.col("id").alias("at"), F.col("hops").alias("so_far")), "at")
               .groupBy(F.col("target").alias("id")).agg(F.min(F.col("so_far") + F.col("hops") - 1).alias("hops")))
-    return labels.join(reached.select("id", "hops").unionByName(within), "id")
+    return labels.join(reached.unionByName(within), "id")

@@ -46,3 +46,12 @@ def test_contraction_counts_neighbours_only_once(spark, monkeypatch):
     pairs, vertices = _graph(spark, [(1, 2), (2, 3), (7, 9)])
     assert sorted(map(tuple, C.connected_components(vertices, pairs).collect())) == [(1, 1), (2, 1), (3, 1), (7, 7), (9, 7)]
     assert len(calls) == 1
+
+
+def test_hop_search_stores_each_distance_once(spark, monkeypatch, tmp_path):
+    """Every vertex has two or more children, so none is skipped as part of a chain."""
+    monkeypatch.setattr(C, "new_run_dir", lambda *_: str(tmp_path / "hops"))
+    pairs, vertices = _graph(spark, [(v, child) for v in range(1, 16) for child in (2 * v, 2 * v + 1)] + [(1, 32)])
+    hops = C.hop_distances(vertices.withColumn("component", F.lit(1).cast("bigint")), pairs)
+    assert {r.id: r.hops for r in hops.collect()} == {v: v.bit_length() - 1 for v in range(1, 32)} | {32: 1}
+    assert spark.read.parquet(str(tmp_path / "hops")).count() == 32
