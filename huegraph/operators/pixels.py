@@ -16,8 +16,8 @@ PIXEL_COLUMNS = ("image_id", "row_no", "col_no", "red", "green", "blue", "captur
 COLOR = ("red", "green", "blue")
 
 
-def current_pixels(pixels: DataFrame) -> DataFrame:
-    """One row per position: its row with the latest ``ingested_at``.
+def current_pixels(pixels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per position: its row with the latest ``ingested_at``. ``keep`` names columns that the position decides.
 
     Rows tied on ``ingested_at`` are identical copies, so taking the maximum
     of ``struct(ingested_at, ...)`` picks the current row exactly. ``max`` is a
@@ -25,8 +25,8 @@ def current_pixels(pixels: DataFrame) -> DataFrame:
     """
     values = [c for c in ("red", "green", "blue", "captured_at") if c in pixels.columns]
     latest = F.max(F.struct("ingested_at", *values)).alias("cur")
-    return pixels.groupBy(*POSITION).agg(latest).select(
-        *POSITION, *[f"cur.{c}" for c in values], "cur.ingested_at")
+    return pixels.groupBy(*keep, *POSITION).agg(latest).select(
+        *keep, *POSITION, *[f"cur.{c}" for c in values], "cur.ingested_at")
 
 
 def late_rows_by_image(pixels: DataFrame, late_after_seconds: int = 7200) -> DataFrame:

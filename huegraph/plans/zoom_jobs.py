@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from huegraph.operators import zoom
 from huegraph.operators.pixels import current_pixels
-from huegraph.session import cut_lineage, new_run_dir
+from huegraph.session import new_run_dir
 from huegraph.sources.tables import read_images, read_pixels
 
 # Mean of the current values in every cell of every level.
@@ -32,12 +32,15 @@ def image_zoom_levels(spark: SparkSession, tables_dir: str, out_dir: str | None
     An image's last level is a single cell.
     """
     path = out_dir or new_run_dir(spark, "zoom_levels")
-    cells = cut_lineage(zoom.framed_positions(current_pixels(read_pixels(spark, tables_dir)), read_images(spark, tables_dir)))
-    longest, level = cells.agg(F.max("longest")).first()[0] or 0, 1
+    current = current_pixels(zoom.in_blocks(read_pixels(spark, tables_dir).drop("captured_at")), keep=zoom.BLOCK)
+    cells = zoom.framed_positions(current, read_images(spark, tables_dir))
+    longest, level = 0, 1
     # An empty first level gives the table its columns when no image has any.
     while level == 1 or 2 ** (level - 1) < longest:
         ordered = zoom.means(zoom.next_level(cells, level)).repartitionByRange("image_id", "cell_row").sortWithinPartitions("image_id", "cell_row", "cell_col")
         ordered.write.mode("errorifexists").parquet(f"{path}/level={level}")
         cells = spark.read.parquet(f"{path}/level={level}")
+        if level == 1:
+            longest = cells.agg(F.max("longest")).first()[0] or 0
         level += 1
     return spark.read.option("basePath", path).parquet(f"{path}/level=*").select("image_id", "level", "cell_row", "cell_col", "red", "green", "blue")

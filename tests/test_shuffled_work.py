@@ -20,6 +20,16 @@ def plan_of(df) -> tuple[str, str]:
     return df._jdf.queryExecution().sparkPlan().toString(), df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_zoom_levels_shuffle_pixels_once(spark):
+    pixels = spark.createDataFrame([(1, r, c, r, c, None, AT) for r in range(20) for c in range(3)], PIXELS)
+    images = spark.createDataFrame([(1, 3, 18)], "image_id long, width int, height int")
+    first = zoom.next_level(zoom.framed_positions(PX.current_pixels(zoom.in_blocks(pixels), keep=zoom.BLOCK), images), 1)
+    of_pixels = plan_of(first)[1].split("BroadcastExchange")[0]
+    assert of_pixels.count("Exchange hashpartitioning") == 1
+    cells = {(r.cell_row, r.cell_col): (r.red_sum, r.green_n, r.blue_n) for r in first.collect()}
+    assert len(cells) == 18 and cells[0, 0] == (2, 4, 0) and cells[8, 1] == (33, 2, 0)
+
+
 def test_pixel_quality_holds_one_row_per_position(spark):
     rows = [(1, 0, 0, 1, 1, 1), (1, 0, 0, 1, 1, 1), (1, 0, 1, None, 1, 1), (1, 0, 1, 2, 1, 1), (1, 0, 2, None, 300, 1), (1, 0, 2, None, 300, 1), (1, 0, 3, 1, 2, 3), (1, 0, 3, 1, -2, 3)]
     quality = PX.pixel_quality_by_image(spark.createDataFrame([(*r, AT) for r in rows], PIXELS))
