@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from huegraph.operators.histogram import partial_histograms
+from huegraph.operators.histogram import unpivot_channels
 from huegraph.operators.pixels import COLOR, color_counts
 from huegraph.session import cut_lineage
 
@@ -25,6 +25,8 @@ SCENES = ("day", "night", "dusk", "indoor")
 
 BINS_PER_CHANNEL = 257  # values 0-255, plus one bin for readings outside that range
 N_FEATURES = 3 * BINS_PER_CHANNEL
+#: Neighbouring bins that are counted side by side in one row.
+BINS_A_ROW = 16
 
 #: Palettes (about 200 bytes an image) are sent to every executor for up to this many images; beyond it they are joined by image.
 MOST_SENT_PALETTES = 500_000
@@ -35,19 +37,24 @@ def histogram_features(pixels: DataFrame) -> DataFrame:
 
     Images without any non-null value in some channel keep zeros for it.
     """
-    hist = partial_histograms(pixels, by=("image_id",)).where(F.col("intensity").isNotNull())
+    samples = unpivot_channels(pixels, keep=("image_id",)).where(F.col("intensity").isNotNull())
     bin_index = F.when(F.col("intensity").between(0, 255), F.col("intensity")).otherwise(F.lit(256))
-    hist = (hist.withColumn("idx", (F.col("channel") - 1) * BINS_PER_CHANNEL + bin_index)
-            .groupBy("image_id", "channel", "idx").agg(F.sum("n_pixels").alias("n")))
-    shares = (hist.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("image_id", "channel")))
-              .select("image_id", F.col("idx").cast("int").alias("idx"), "share"))
-    # Only bins in use are gathered. Sorted by number, each is preceded by the zeros of the empty bins before it.
-    gathered = shares.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("idx", "share"))).alias("bins"))
-    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
-    before = lambda i: F.when(i > 0, F.get("bins", i - 1)["idx"]).otherwise(-1)
-    filled = F.flatten(F.transform("bins", lambda b, i: F.concat(zeros(b["idx"] - before(i) - 1), F.array(b["share"]))))
-    features = F.concat(filled, zeros(N_FEATURES - 1 - F.element_at("bins", -1)["idx"]))
-    return gathered.select("image_id", array_to_vector(features).alias("features"))
+    samples = samples.select("image_id", "channel", ((F.col("channel") - 1) * BINS_PER_CHANNEL + bin_index).alias("idx"))
+    # A row for each bin would hold several times as much in keys as in counts, so neighbouring bins share one.
+    counts = [F.count_if(F.col("idx") % BINS_A_ROW == i).alias(f"n_{i}") for i in range(BINS_A_ROW)]
+    of_channel = [F.count_if(F.col("channel") == i).alias(f"of_{i}") for i in (1, 2, 3)]
+    blocks = samples.groupBy("image_id", F.floor(F.col("idx") / BINS_A_ROW).cast("int").alias("block")).agg(*counts, *of_channel)
+    block = F.struct("block", F.array(*[f"n_{i}" for i in range(BINS_A_ROW)]).alias("counts"))
+    gathered = blocks.groupBy("image_id").agg(
+        F.array_sort(F.collect_list(block)).alias("blocks"), F.array(*[F.greatest(F.sum(f"of_{i}"), F.lit(1)) for i in (1, 2, 3)]).alias("totals"))
+    # Only blocks in use are gathered. Sorted by number, each is preceded by the zeros of the empty blocks before it.
+    zeros = lambda n: F.array_repeat(F.lit(0).cast("bigint"), n.cast("int"))
+    before = lambda i: F.when(i > 0, F.get("blocks", i - 1)["block"]).otherwise(-1)
+    filled = F.flatten(F.transform("blocks", lambda b, i: F.concat(zeros((b["block"] - before(i) - 1) * BINS_A_ROW), b["counts"])))
+    # The last block has room for more bins than there are.
+    filled = F.slice(F.concat(filled, zeros(N_FEATURES - (F.element_at("blocks", -1)["block"] + 1) * BINS_A_ROW)), 1, N_FEATURES)
+    shares = F.transform(filled, lambda n, i: n / F.get("totals", F.floor(i / BINS_PER_CHANNEL).cast("int")))
+    return gathered.select("image_id", array_to_vector(shares).alias("features"))
 
 
 def scene_training_set(images: DataFrame, features: DataFrame) -> DataFrame:

@@ -45,6 +45,13 @@ def test_image_features_gather_only_bins_in_use(spark):
     assert found == {1: {0: 0.5, 255: 0.5, 257 + 5: 1.0, 2 * 257 + 256: 1.0, "size": 771}, 2: {2 * 257: 1.0, "size": 771}}
 
 
+def test_image_features_count_neighbouring_bins_in_one_row(spark):
+    pixels = spark.createDataFrame([(1, 0, c, c, 15 + c % 2, 255, AT) for c in range(32)], PIXELS)
+    features = L.histogram_features(pixels)
+    assert plan_of(features)[1].count("Exchange hashpartitioning") == 2
+    assert list(features.first().features) == [1 / 32] * 32 + [0] * (225 + 15) + [0.5, 0.5] + [0] * (240 + 255) + [1, 0]
+
+
 def _graph(spark, pairs):
     edges = spark.createDataFrame(pairs, "a long, b long")
     return edges, edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
