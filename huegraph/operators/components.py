@@ -62,8 +62,14 @@ def _picks(edges: DataFrame, salt: int) -> DataFrame:
     """``(id, into, n)``: of each vertex and its neighbours, the one with the smallest hash, and the number of neighbours.
 
     ``salt`` gives every round hashes of its own. Of equal hashes the smaller vertex counts.
+    64-bit ids are compared with some of their bits flipped instead, so that no hash is shuffled or sorted beside them.
     """
     ends = edges.select(F.col("a").alias("id"), F.col("b").alias("v")).unionByName(edges.select(F.col("b").alias("id"), F.col("a").alias("v")))
+    if dict(edges.dtypes)["a"] == dict(edges.dtypes)["b"] == "bigint":
+        flipped = lambda vertex: F.col(vertex).bitwiseXOR(F.xxhash64(F.lit(salt)))
+        picks = ends.groupBy("id").agg(F.min(flipped("v")).alias("nearest"), F.count(F.lit(1)).alias("n"))
+        picks = picks.select("id", F.least("nearest", flipped("id")).alias("into"), "n")
+        return picks.withColumn("into", flipped("into"))
     ranked = lambda vertex: F.struct(F.hash(vertex, F.lit(salt)).alias("rank"), F.col(vertex).alias("vertex"))
     picks = ends.groupBy("id").agg(F.min(ranked("v")).alias("nearest"), F.count(F.lit(1)).alias("n"))
     return picks.select("id", F.least("nearest", ranked("id"))["vertex"].alias("into"), "n")

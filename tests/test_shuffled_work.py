@@ -65,6 +65,15 @@ def test_contraction_counts_neighbours_only_once(spark, monkeypatch):
     assert len(calls) == 1
 
 
+def test_contraction_of_long_ids_shuffles_no_hashes_and_sorts_nothing(spark):
+    pairs, _ = _graph(spark, [(1, 2), (2, 3), (7, 9)])
+    picks = C._picks(pairs, 0)
+    assert "SortAggregate" not in plan_of(picks)[0] and "Sort " not in plan_of(picks)[1]
+    found = {r.id: (r.into, r.n) for r in picks.collect()}
+    assert {v: n for v, (_, n) in found.items()} == {1: 1, 2: 2, 3: 1, 7: 1, 9: 1}
+    assert found[7][0] == found[9][0] in (7, 9) and all(found[v][0] in near for v, near in {1: (1, 2), 2: (1, 2, 3), 3: (2, 3)}.items())
+
+
 def test_hop_search_stores_each_distance_once(spark, monkeypatch, tmp_path):
     """Every vertex has two or more children, so none is skipped as part of a chain."""
     monkeypatch.setattr(C, "new_run_dir", lambda *_: str(tmp_path / "hops"))
