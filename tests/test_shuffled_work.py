@@ -10,6 +10,7 @@ from huegraph.operators import components as C
 from huegraph.operators import learning as L
 from huegraph.operators import pixels as PX
 from huegraph.operators import zoom
+from huegraph.plans import graphs
 
 AT = datetime(2026, 1, 1, tzinfo=timezone.utc)
 PIXELS = "image_id long, row_no int, col_no int, red int, green int, blue int, ingested_at timestamp"
@@ -74,6 +75,13 @@ def test_contraction_of_long_ids_shuffles_no_hashes_and_sorts_nothing(spark):
     assert found[7][0] == found[9][0] in (7, 9) and all(found[v][0] in near for v, near in {1: (1, 2), 2: (1, 2, 3), 3: (2, 3)}.items())
 
 
+def test_edges_are_made_distinct_once_for_all_steps(spark):
+    adjacency = spark.createDataFrame([(1, [2, 2, 3]), (2, [1]), (5, None)], "vertex_id long, neighbors array<long>")
+    labels, pairs = graphs._components(adjacency)
+    assert "Aggregate" not in plan_of(pairs)[0]
+    assert sorted(map(tuple, C.component_edge_counts(labels, pairs).collect())) == [(1, 3, 2), (5, 1, 0)]
+
+
 def test_hop_search_stores_each_distance_once(spark, monkeypatch, tmp_path):
     """Every vertex has two or more children, so none is skipped as part of a chain."""
     monkeypatch.setattr(C, "new_run_dir", lambda *_: str(tmp_path / "hops"))
