@@ -8,8 +8,11 @@ that in n log n steps, however long the piece is.
 
 from __future__ import annotations
 
+import gc
 from heapq import heapify, heappop, heappush
 
+from pyspark import TaskContext
+
 PAIR_SHIFT = 20
 # Links of a short piece, ready to copy.
 _AFTER, _BEFORE = list(range(1, 65)), list(range(-1, 63))
@@ -91,12 +94,28 @@ class Memo(dict):
         return value
 
 
-_kept: dict[str, object] = {}
+# By key: the task that asked last, and what was made.
+_kept: dict[str, tuple[int | None, object]] = {}
+
+
+def _task() -> int | None:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else None
 
 
 def once_per_worker(key: str, make):
-    """What ``make()`` gave when this Python worker first asked for ``key``; only the latest key is kept."""
+    """What ``make()`` gave when this Python worker first asked for ``key``.
+
+    Workers outlive their tasks, so what only earlier tasks used is dropped before anything new is made.
+    """
+    task = _task()
     if key not in _kept:
-        _kept.clear()
-        _kept[key] = make()
-    return _kept[key]
+        unused = [other for other, (used_by, _) in _kept.items() if used_by != task]
+        for other in unused:
+            del _kept[other]
+        if unused:
+            gc.collect()  # encoders refer to themselves
+        _kept[key] = task, make()
+    elif _kept[key][0] != task:
+        _kept[key] = task, _kept[key][1]
+    return _kept[key][1]

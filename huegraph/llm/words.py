@@ -8,16 +8,18 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from huegraph.llm.merging import Memo
+from huegraph.llm.merging import Memo, once_per_worker
 
-# Workers stay alive after their last text, so what they remember is kept small.
-_word_codes = Memo(xxhash.xxh3_64_intdigest, 50_000)
+
+def _remembered_codes() -> Memo:
+    return Memo(xxhash.xxh3_64_intdigest, 50_000)
 
 
 def word_codes(text: bytes) -> np.ndarray:
     """A 64-bit hash for each word of a UTF-8 text, in order."""
     words = text.split()
-    return np.fromiter(map(_word_codes.__getitem__, words), np.uint64, len(words))
+    codes = once_per_worker("word codes", _remembered_codes)
+    return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
 
 
 def mix(codes: np.ndarray) -> np.ndarray:

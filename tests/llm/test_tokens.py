@@ -3,13 +3,14 @@
 import glob
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from huegraph.llm import byte_bpe, sharding, token_counts, training_order
+from huegraph.llm import byte_bpe, merging, sharding, token_counts, training_order, words
 from huegraph.llm.queries import BYTE_VOCABULARY, WORD_TOKENIZER, byte_token_digests, tokenizer_file
 
 # Made-up texts with runs of space, marks, special strings, several scripts and a very long word.
@@ -45,6 +46,19 @@ def test_encoding_equals_the_library_and_decodes_back(spark, vocabulary, tokeniz
     assert byte_token_digests(docs.limit(0), tokenizer_file(BYTE_VOCABULARY)).count() == 0
 
 
+def test_a_worker_forgets_its_tokenizer_once_it_does_other_work(vocabulary, monkeypatch):
+    monkeypatch.setattr(merging, "_kept", {})
+    monkeypatch.setattr(merging, "_task", lambda: 1)
+    make = lambda: byte_bpe.vocabulary_encoder(vocabulary)
+    kept = weakref.ref(merging.once_per_worker("tokenizer", make))
+    words.word_codes(b"two columns of one task")
+    assert merging.once_per_worker("tokenizer", make) is kept()
+    monkeypatch.setattr(merging, "_task", lambda: 2)
+    words.word_codes(b"another task")
+    merging.once_per_worker("another tokenizer", make)
+    assert kept() is None
+
+
 def test_counts_equal_the_library(spark):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     docs = spark.createDataFrame(list(enumerate(TEXTS)), SCHEMA)
