@@ -180,20 +180,30 @@ def _chains(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     Walking on from ``target``, away from ``source``, the first vertex outside the
     chain is ``at``, reached from ``before`` after ``hops`` edges from ``source``.
     Each round joins walks end to end, so their number grows with the logarithm of the longest chain.
+    Only walks that go on are joined and stored again, and only walks that start inside a chain can continue another.
     """
-    inner = (arcs.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.min("target").alias("low"), F.max("target").alias("high"))
-             .where("n = 2").join(labels.where("id != component").select(F.col("id").alias("source")), "source"))
-    low, high = F.col("low"), F.col("high")
-    step = lambda source, at: inner.select(source.alias("source"), F.col("source").alias("target"), F.col("source").alias("before"),
-                                           at.alias("at"), F.lit(2).cast("bigint").alias("hops"), F.lit(True).alias("moved"))
-    walks = cut_lineage(step(low, high).unionByName(step(high, low)))
-    while not walks.where("moved").isEmpty():
-        onward = walks.select(F.col("source").alias("before"), F.col("target").alias("at"), F.col("before").alias("next_before"),
-                              F.col("at").alias("next_at"), F.col("hops").alias("more"))
-        walks = cut_lineage(walks.join(onward, ["before", "at"], "left").select(
-            "source", "target", F.coalesce("next_before", "before").alias("before"), F.coalesce("next_at", "at").alias("at"),
-            (F.col("hops") + F.coalesce(F.col("more") - 1, F.lit(0))).alias("hops"), F.col("more").isNotNull().alias("moved")))
-    return walks.drop("moved")
+    inner = cut_lineage(arcs.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.min("target").alias("low"), F.max("target").alias("high"))
+                        .where("n = 2").join(labels.where("id != component").select(F.col("id").alias("source")), "source"))
+    inside = lambda end: inner.select(F.col("source").alias(end), F.lit(True).alias(f"{end}_inside"))
+    ends = cut_lineage(inner.join(inside("low"), "low", "left").join(inside("high"), "high", "left"))
+    step = lambda source, at: ends.select(
+        F.col(source).alias("source"), F.col("source").alias("target"), F.col("source").alias("before"), F.col(at).alias("at"),
+        F.lit(2).cast("bigint").alias("hops"), F.col(f"{source}_inside").isNotNull().alias("from_inside"), F.col(f"{at}_inside").isNotNull().alias("goes_on"))
+    walks = step("low", "high").unionByName(step("high", "low"))
+    spark, root, done = arcs.sparkSession, f"{new_run_dir(arcs.sparkSession, 'hops')}-chains", 0
+    while True:
+        walks.write.parquet(f"{root}/round={done}")
+        stored = spark.read.parquet(root)
+        open_ = stored.where((F.col("round") == done) & F.col("goes_on")).drop("round", "goes_on")
+        if open_.isEmpty():
+            return stored.where(~F.col("goes_on")).select("source", "target", "before", "at", "hops")
+        onward = stored.where(F.col("from_inside") & ((F.col("round") == done) | ~F.col("goes_on"))).select(
+            F.col("source").alias("before"), F.col("target").alias("at"), F.col("before").alias("next_before"),
+            F.col("at").alias("next_at"), F.col("hops").alias("more"), "goes_on")
+        walks = open_.join(onward, ["before", "at"]).select(
+            "source", "target", F.col("next_before").alias("before"), F.col("next_at").alias("at"),
+            (F.col("hops") + F.col("more") - 1).alias("hops"), "from_inside", "goes_on")
+        done += 1
 
 
 def hop_distances(labels: DataFrame, pairs: DataFrame) -> DataFrame:

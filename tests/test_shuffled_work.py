@@ -89,3 +89,14 @@ def test_hop_search_stores_each_distance_once(spark, monkeypatch, tmp_path):
     hops = C.hop_distances(vertices.withColumn("component", F.lit(1).cast("bigint")), pairs)
     assert {r.id: r.hops for r in hops.collect()} == {v: v.bit_length() - 1 for v in range(1, 32)} | {32: 1}
     assert spark.read.parquet(str(tmp_path / "hops")).count() == 32
+
+
+def test_chains_that_ended_are_not_stored_again(spark, monkeypatch, tmp_path):
+    """A path of 9 vertices and 20 of 3, each with its smallest vertex at one end."""
+    monkeypatch.setattr(C, "new_run_dir", lambda *_: str(tmp_path / "hops"))
+    starts = {0: 9} | {100 * k: 3 for k in range(1, 21)}
+    pairs, _ = _graph(spark, [(v + i, v + i + 1) for v, n in starts.items() for i in range(n - 1)])
+    labels = spark.createDataFrame([(v + i, v) for v, n in starts.items() for i in range(n)], "id long, component long")
+    assert {r.id: r.hops for r in C.hop_distances(labels, pairs).collect()} == {v + i: i for v, n in starts.items() for i in range(n)}
+    stored = {r["round"]: r["count"] for r in spark.read.parquet(str(tmp_path / "hops-chains")).groupBy("round").count().collect()}
+    assert stored == {0: 2 * (7 + 20), 1: 12, 2: 10, 3: 6}
